@@ -80,20 +80,10 @@ def bucketed_events(localized: DataFrame, bucket_minutes: int = 360) -> DataFram
 
 
 def _side_maxima(
-    flights: DataFrame,
-    slots: DataFrame,
-    airport: str,
-    ts: str,
-    suffix: str,
-    bucket_minutes: int,
+    keys: DataFrame, slots: DataFrame, suffix: str, bucket_minutes: int
 ) -> DataFrame:
-    """Per flight id, the maxima of flags and severity over events active at (airport, ts)."""
-    keyed = flights.select(
-        "id",
-        F.col(airport).alias("_airport"),
-        F.col(ts).alias("_ts"),
-        _bucket(F.col(ts), bucket_minutes).alias("_slot"),
-    ).filter(F.col("_ts").isNotNull() & F.col("_airport").isNotNull())
+    """Per distinct (airport, time), the maxima of flags and severity over active events."""
+    keyed = keys.withColumn("_slot", _bucket(F.col("_ts"), bucket_minutes))
     cond = (
         (keyed["_airport"] == slots["iata_code"])
         & (keyed["_slot"] == slots["slot"])
@@ -101,40 +91,51 @@ def _side_maxima(
     )
     joined = keyed.join(slots, cond, "inner")
     # Grouping keys include the join keys, so the aggregate reuses the join's partitioning.
-    return joined.groupBy("_airport", "_slot", "id").agg(
+    return joined.groupBy("_airport", "_slot", "_ts").agg(
         *[F.max(c).alias(f"{c}_{suffix}") for c in WEATHER_VALUE_COLUMNS]
-    ).drop("_airport", "_slot")
+    ).drop("_slot")
 
 
-def event_weather_columns(
+def add_event_weather(
     flights: DataFrame,
     localized_events: DataFrame,
     bucket_minutes: int = 360,
     dep_ts: str = "fl_date_crs_dep_time",
     arr_ts: str = "fl_date_crs_arr_time",
 ) -> DataFrame:
-    """``id`` plus 16 columns: per side, the max of 7 flags and severity; 0 when nothing matches.
-
-    Interval join as an equi-join on (airport, time slot) with a ``between``
-    residual, so a flight meets only the events in its own slot and no pair
-    repeats. ``flights`` must hold one row per ``id``.
+    """``flights`` plus 16 columns: per side, the max of 7 flags and severity; 0 when nothing matches.
+
+    Origin events match on ``origin`` and the scheduled departure, destination
+    events on ``dest`` and the scheduled arrival, both ends inclusive. The
+    interval join is an equi-join on (airport, time slot) with a ``between``
+    residual, so each (airport, time) meets only the events of its own slot;
+    it runs once per distinct (airport, time), not per flight, and the result
+    is joined back on that key. One row out per row in, repeats included.
     """
-    slots = bucketed_events(localized_events, bucket_minutes).cache()
-    origin = _side_maxima(flights, slots, "origin", dep_ts, "o", bucket_minutes)
-    dest = _side_maxima(flights, slots, "dest", arr_ts, "d", bucket_minutes)
-    base = flights.select("id")
-    out = base.join(origin, "id", "left").join(dest, "id", "left")
-    return out.select(
-        "id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in EVENT_COLUMNS]
-    )
+    slots = bucketed_events(localized_events, bucket_minutes)
+    out = flights
+    for airport, ts, suffix in (("origin", dep_ts, "o"), ("dest", arr_ts, "d")):
+        keys = (
+            flights.select(F.col(airport).alias("_airport"), F.col(ts).alias("_ts"))
+            .filter(F.col("_airport").isNotNull() & F.col("_ts").isNotNull())
+            .distinct()
+        )
+        side = _side_maxima(keys, slots, suffix, bucket_minutes)
+        side = side.withColumnsRenamed({"_airport": f"_a_{suffix}", "_ts": f"_t_{suffix}"})
+        out = out.join(
+            side,
+            (F.col(airport) == F.col(f"_a_{suffix}")) & (F.col(ts) == F.col(f"_t_{suffix}")),
+            "left",
+        ).drop(f"_a_{suffix}", f"_t_{suffix}")
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("int") for c in EVENT_COLUMNS})
 
 
-def add_event_weather(
+def event_weather_columns(
     flights: DataFrame, localized_events: DataFrame, bucket_minutes: int = 360
 ) -> DataFrame:
-    """``flights`` with the 16 event-weather columns appended; one row out per row in."""
-    cols = event_weather_columns(flights, localized_events, bucket_minutes)
-    return flights.join(cols, "id", "left")
+    """``id`` and the 16 event-weather columns per flight."""
+    narrow = flights.select("id", "origin", "dest", "fl_date_crs_dep_time", "fl_date_crs_arr_time")
+    return add_event_weather(narrow, localized_events, bucket_minutes).select("id", *EVENT_COLUMNS)
 
 
 def daily_weather_columns(flights: DataFrame, daily: DataFrame) -> DataFrame:
