@@ -17,3 +17,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (pandas UDFs) travel by value, so
+# executors run them whether or not this package is installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

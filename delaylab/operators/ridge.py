@@ -133,9 +133,9 @@ def fold_grams(df: DataFrame, design: Design, label: str, fold: Column, n_folds:
     cols = design.dense + [c for c, _ in design.blocks]
     rows = df.select(fold.alias("fold"), *[F.col(c).cast("double") for c in design.dense],
                      *[F.coalesce(F.col(c), F.lit(-1)).cast("long").alias(c) for c, _ in design.blocks],
-                     F.col(label).cast("double").alias(label))
-    rows = rows.dropna(subset=design.dense + [label])
-    partial = rows.select("fold", *cols, label).mapInPandas(_partial_grams(design, label, n_folds), _GRAM_SCHEMA)
+                     F.col(label).cast("double").alias("_y"))
+    rows = rows.dropna(subset=design.dense + ["_y"])
+    partial = rows.select("fold", *cols, "_y").mapInPandas(_partial_grams(design, "_y", n_folds), _GRAM_SCHEMA)
     summed = partial.groupBy("fold", "i", "j").agg(F.sum("v").alias("v")).toPandas()
     p = design.size
     g = np.zeros((n_folds, p, p))

@@ -132,20 +132,39 @@ class YeoJohnsonModel:
         return yj_inverse(z * self.psi_std + self.psi_mean, self.lam)
 
 
+def yj_psi_by(y: Column, lam: Column) -> Column:
+    """Yeo-Johnson transform with lambda given as a column (one expression for many lambdas)."""
+    pos = F.when(F.abs(lam) < 1e-12, F.log1p(y)).otherwise((F.pow(y + 1.0, lam) - 1.0) / lam)
+    neg = F.when(F.abs(lam - 2.0) < 1e-12, -F.log1p(-y)).otherwise(
+        -(F.pow(1.0 - y, 2.0 - lam) - 1.0) / (2.0 - lam)
+    )
+    return F.when(y >= 0, pos).otherwise(neg)
+
+
 def _yj_loglik(values: DataFrame, y: str, w: str, lams: list[float]) -> list[tuple[float, float]]:
-    """Log-likelihood at each lambda, from one aggregate over (value, count) rows."""
-    aggs = [F.sum(w).alias("n"), F.sum(F.col(w) * F.signum(y) * F.log1p(F.abs(y))).alias("t")]
-    for i, lam in enumerate(lams):
-        psi = yj_psi(F.col(y), lam)
-        aggs += [F.sum(F.col(w) * psi).alias(f"s{i}"), F.sum(F.col(w) * psi * psi).alias(f"q{i}")]
-    r = values.agg(*aggs).first()
-    n, t = float(r["n"]), float(r["t"])
+    """Log-likelihood at each lambda in one aggregate over (value, count) rows.
+
+    The lambda grid is exploded next to each distinct value, so one small
+    expression serves every lambda.
+    """
+    grid = F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("_lam")
+    rows = values.select(F.col(y).cast("double").alias("_y"), F.col(w).alias("_w"), grid)
+    psi = yj_psi_by(F.col("_y"), F.col("_lam"))
+    g = rows.groupBy("_lam").agg(
+        F.sum("_w").alias("n"),
+        F.sum(F.col("_w") * F.signum("_y") * F.log1p(F.abs("_y"))).alias("t"),
+        F.sum(F.col("_w") * psi).alias("s"),
+        F.sum(F.col("_w") * psi * psi).alias("q"),
+    ).collect()
+    by = {r["_lam"]: r for r in g}
     out = []
-    for i, lam in enumerate(lams):
-        mean = r[f"s{i}"] / n
-        var = max(r[f"q{i}"] / n - mean * mean, 0.0)
+    for lam in lams:
+        r = by[float(lam)]
+        n, t = float(r["n"]), float(r["t"])
+        mean = r["s"] / n
+        var = max(r["q"] / n - mean * mean, 0.0)
         ll = -n / 2 * math.log(var) + (lam - 1) * t if var > 0 else -math.inf
-        out.append((lam, ll))
+        out.append((float(lam), ll))
     return out
 
 
@@ -217,26 +236,25 @@ class PCAModel:
 
 
 def fit_pca(df: DataFrame, cols: list[str]) -> PCAModel:
-    """Eigen-decomposition of the sample covariance matrix, computed in one aggregate.
+    """Eigen-decomposition of the sample covariance matrix of complete rows.
 
-    Signs are fixed so that each component's largest absolute loading is positive.
-    Only the p x p covariance matrix reaches the driver.
+    The cross-product matrix comes from one pass (per-task partial sums added
+    up by Spark); only the p x p matrix reaches the driver. Signs are fixed so
+    that each component's largest absolute loading is positive.
     """
+    from delaylab.operators.ridge import Design, fold_grams
+
     p = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}"))
-    r = df.select(*cols).dropna().agg(*aggs).first()
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
+    g = fold_grams(df.select(*cols).dropna(), Design(list(cols)), cols[0], F.lit(0), n_folds=1)[0]
+    n = g[0, 0]
+    s = g[0, 1 : p + 1]
+    xx = g[1 : p + 1, 1 : p + 1]
+    mean = s / n
+    cov = (xx - n * np.outer(mean, mean)) / (n - 1)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order].T
     for i in range(p):
         if vecs[i, np.argmax(np.abs(vecs[i]))] < 0:
             vecs[i] = -vecs[i]
-    mean = np.array([r[f"m{i}"] for i in range(p)])
     return PCAModel(list(cols), mean, vecs, np.clip(vals, 0, None))
