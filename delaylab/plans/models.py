@@ -121,7 +121,8 @@ def feature_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
                  "is_polynomial": False, "top_rank": None}
     rows = [intercept] + coef.to_dict("records")
     return spark.createDataFrame(
-        [(r["feature"], float(r["coefficient"]), float(r["weight"]), r["top_rank"]) for r in rows],
+        [(r["feature"], float(r["coefficient"]), float(r["weight"]),
+          None if r["top_rank"] is None or r["top_rank"] != r["top_rank"] else int(r["top_rank"])) for r in rows],
         "feature string, coefficient double, raw_weight double, top_rank int",
     )
 

@@ -4,8 +4,9 @@ Each ``<job>.sql`` file is a query over views named like the input tables
 (``flights``, ``weather_events``, ...). It may refer to the shared common
 table expressions below: ``curated`` (typed, NaN-free, one row per id, with
 scheduled timestamps), ``cleaned`` (curated rows with every operational
-column present) and ``events`` (distinct events in local wall time with
-flags and severity rank). ``reference_sql(name)`` returns the full text.
+column present), ``events`` (distinct events in local wall time with
+flags and severity rank) and ``train_rows`` / ``test_rows`` (the split of
+``cleaned``). ``reference_sql(name)`` returns the full text.
 """
 
 from __future__ import annotations
@@ -67,8 +68,13 @@ _EVENTS_CTE = """events AS (
 )"""
 
 
+_SPLIT = "('0x' || substr(md5('729:' || id::VARCHAR), 1, 8))::BIGINT % 100"
+_SPLIT_CTES = f"""train_rows AS (SELECT * FROM cleaned WHERE {_SPLIT} >= 20),
+test_rows AS (SELECT * FROM cleaned WHERE {_SPLIT} < 20)"""
+
+
 def common_ctes() -> str:
-    return ",\n".join([_curated_cte(), _cleaned_cte(), _EVENTS_CTE])
+    return ",\n".join([_curated_cte(), _cleaned_cte(), _EVENTS_CTE, _SPLIT_CTES])
 
 
 def reference_sql(name: str) -> str:
