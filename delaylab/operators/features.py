@@ -89,12 +89,22 @@ class FeaturePipeline:
     steps: list = field(default_factory=list)
 
     def fit(self, train: DataFrame) -> FittedPipeline:
-        fitted = []
+        """Fit the steps in order.
+
+        Between steps the transformed training rows are persisted, so a later
+        step's fit does not recompute the joins of the earlier ones; they are
+        released once fitting ends.
+        """
+        fitted, held = [], []
         cur = train
-        for s in self.steps:
+        for i, s in enumerate(self.steps):
             f = s.fit(cur)
             fitted.append(f)
-            cur = f.transform(cur)
+            if i < len(self.steps) - 1:
+                cur = f.transform(cur).persist()
+                held.append(cur)
+        for h in held:
+            h.unpersist()
         return FittedPipeline(fitted)
 
 

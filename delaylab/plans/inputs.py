@@ -24,6 +24,17 @@ def cleaned_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.test_rows(cleaned(spark, data_dir))
 
 
+def cleaned_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows of one persisted cleaned table.
+
+    Model jobs read the rows several times (feature fits, the Gram pass,
+    prediction); persisting once (memory, spilling to disk) saves repeating
+    the scan and the dedupe shuffle each time.
+    """
+    rows = cleaned(spark, data_dir).persist()
+    return prepare.train_rows(rows), prepare.test_rows(rows)
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.localize_events(tables.read_table(spark, data_dir, "weather_events"))
 

@@ -60,9 +60,11 @@ def final_pipeline(spark: SparkSession, data_dir: str) -> fx.FeaturePipeline:
     )
 
 
-def fit_final_model(spark: SparkSession, data_dir: str) -> linear.LinearModel:
+def fit_final_model(spark: SparkSession, data_dir: str, train: DataFrame | None = None) -> linear.LinearModel:
     """Ridge on the 31 final features, penalty by 5-fold CV over 10^-6..10^6."""
-    return linear.train_linear(inputs.cleaned_train(spark, data_dir), final_pipeline(spark, data_dir), FINAL_FEATURES)
+    if train is None:
+        train, _ = inputs.cleaned_splits(spark, data_dir)
+    return linear.train_linear(train, final_pipeline(spark, data_dir), FINAL_FEATURES)
 
 
 def model_dir(spark: SparkSession) -> str:
@@ -75,11 +77,11 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The test-split scores (raw, clipped and late-only R2) are written beside
     the saved model under ``scores``.
     """
-    model = fit_final_model(spark, data_dir)
+    train, test = inputs.cleaned_splits(spark, data_dir)
+    model = fit_final_model(spark, data_dir, train)
     path = model_dir(spark)
     linear.save_final_model(spark, model, path)
     loaded = linear.load_final_model(spark, path, inputs.events(spark, data_dir))
-    test = inputs.cleaned_test(spark, data_dir)
     preds = loaded.predict(test, ["id", "arr_delay"])
     tables.write_table(metrics.r2_scores(preds, "arr_delay", "predicted_delay"), f"{path}/scores")
     return preds.select("id", "predicted_delay")
@@ -128,8 +130,9 @@ def feature_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ridge_job(spark, data_dir, pipeline, dense, target="raw", alphas=ridge.ALPHAS_WIDE, **kw) -> DataFrame:
-    model = linear.train_linear(inputs.cleaned_train(spark, data_dir), pipeline, dense, target, alphas, **kw)
-    return _keep_test(inputs.cleaned_test(spark, data_dir), model)
+    train, test = inputs.cleaned_splits(spark, data_dir)
+    model = linear.train_linear(train, pipeline, dense, target, alphas, **kw)
+    return _keep_test(test, model)
 
 
 def route_average_model(spark: SparkSession, data_dir: str) -> DataFrame:

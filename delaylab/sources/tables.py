@@ -78,7 +78,10 @@ def curate_flights(raw: DataFrame, dedupe: bool = True) -> Curated:
         "_fl_date_text"
     )
     if dedupe and "id" in raw.columns:
-        good = good.dropDuplicates(["id"])
+        # Hash-partition by id first: the dedupe then needs no further shuffle and
+        # runs in parallel after the exchange, with no useless map-side partial
+        # aggregate (ids are nearly unique).
+        good = good.repartition("id").dropDuplicates(["id"])
     return Curated(with_schedule_timestamps(good), bad)
 
 
