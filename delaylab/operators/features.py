@@ -88,6 +88,22 @@ class FeaturePipeline:
 
     steps: list = field(default_factory=list)
 
+    def fit_transform(self, train: DataFrame) -> tuple[FittedPipeline, DataFrame]:
+        """Fit the steps and return the transformed training rows, persisted.
+
+        The caller owns the returned frame and should unpersist it when done.
+        """
+        fitted, held = [], []
+        cur = train
+        for s in self.steps:
+            f = s.fit(cur)
+            fitted.append(f)
+            cur = f.transform(cur).persist()
+            held.append(cur)
+        for h in held[:-1]:
+            h.unpersist()
+        return FittedPipeline(fitted), cur
+
     def fit(self, train: DataFrame) -> FittedPipeline:
         """Fit the steps in order.
 

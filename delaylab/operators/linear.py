@@ -93,8 +93,8 @@ def train_linear(
     restricts the rows the line is fitted on (features still see all of ``train``).
     """
     yj = transforms.fit_yeo_johnson(train, label) if target == "yj" else None
-    fitted = pipeline.fit(train)
-    feats = fitted.transform(train)
+    fitted, feats = pipeline.fit_transform(train)
+    held = feats
     onehot = None
     blocks: list[tuple[str, int]] = []
     block_values = {}
@@ -119,6 +119,8 @@ def train_linear(
         s = scaler.stats[c][1]
         scale[k] = 0.0 if (s is None or base[k] == 0) else s
     feats.unpersist()
+    if pipeline.steps:
+        held.unpersist()
     if alphas is None:
         fit = ridge.solve_ridge(grams.sum(axis=0), 0.0, scale)
         table = None

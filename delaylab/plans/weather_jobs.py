@@ -70,11 +70,11 @@ def missing_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_severity_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and exact median arrival delay of cleaned flights per origin severity rank."""
-    cleaned = inputs.cleaned(spark, data_dir)
-    cols = weather.event_weather_columns(cleaned, inputs.events(spark, data_dir)).select(
-        "id", "severity_o"
+    narrow = inputs.cleaned(spark, data_dir).select(
+        "origin", "dest", "fl_date_crs_dep_time", "fl_date_crs_arr_time", "arr_delay"
     )
-    j = cleaned.select("id", "arr_delay").join(cols, "id")
+    # The narrow rows feed the key sets and the join back; persist them once.
+    j = weather.add_event_weather(narrow.persist(), inputs.events(spark, data_dir))
     return j.groupBy("severity_o").agg(
         F.count(F.lit(1)).alias("flights"),
         F.avg("arr_delay").alias("mean_arr_delay"),
