@@ -55,13 +55,15 @@ class GroupStatsModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``{key}_delay_{stat}`` for every key; no value is NULL."""
-        lookup = broadcast_if_small(self.lookup)
+        # One size check for all keys: each per-key slice is no larger than the whole.
+        small = broadcast_if_small(self.lookup) is not self.lookup
         out = df
         for k in self.keys:
-            lk = lookup.filter(F.col("key_name") == k).select(
+            lk = self.lookup.filter(F.col("key_name") == k).select(
                 F.col("key_value").alias(f"_kv_{k}"),
                 *[F.col(s).alias(f"_{k}_{s}") for s in STATS],
             )
+            lk = F.broadcast(lk) if small else lk
             out = out.join(lk, F.col(k).cast("string") == F.col(f"_kv_{k}"), "left")
             fb = self.fallbacks[k]
             out = out.select(

@@ -58,8 +58,7 @@ class DailyWeather:
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
-        cols = weather.daily_weather_columns(df, self.daily)
-        return df.join(cols, "id", "left")
+        return weather.add_daily_weather(df, self.daily)
 
 
 @dataclass

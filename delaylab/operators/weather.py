@@ -138,40 +138,41 @@ def event_weather_columns(
     return add_event_weather(narrow, localized_events, bucket_minutes).select("id", *EVENT_COLUMNS)
 
 
-def daily_weather_columns(flights: DataFrame, daily: DataFrame) -> DataFrame:
-    """``id``, conditions and weather class at both ends from the daily city weather.
+def add_daily_weather(flights: DataFrame, daily: DataFrame) -> DataFrame:
+    """``flights`` plus conditions and weather class at both ends from the daily city weather.
 
     Both ends must have a daily row; otherwise all four columns are ``Unknown``.
-    Repeated daily rows are copies and count once.
+    Repeated daily rows are copies and count once. Two left joins on
+    (city, date); the daily table is one row per key, so rows are preserved.
     """
-    d = daily.dropDuplicates(["city", "date"]).select(
-        "city", "date", "conditions", F.lit(True).alias("_hit")
-    )
-    o = d.select(
-        F.col("city").alias("_oc"),
-        F.col("date").alias("_od"),
-        F.col("conditions").alias("_cond_o"),
-        F.col("_hit").alias("_hit_o"),
-    )
-    de = d.select(
-        F.col("city").alias("_dc"),
-        F.col("date").alias("_dd"),
-        F.col("conditions").alias("_cond_d"),
-        F.col("_hit").alias("_hit_d"),
-    )
-    f = flights.select("id", "origin_city_name", "dest_city_name", "fl_date")
-    j = f.join(o, (f.origin_city_name == o._oc) & (f.fl_date == o._od), "left").join(
-        de, (f.dest_city_name == de._dc) & (f.fl_date == de._dd), "left"
+    d = daily.dropDuplicates(["city", "date"]).select("city", "date", "conditions")
+    o = d.select(F.col("city").alias("_oc"), F.col("date").alias("_od"), F.col("conditions").alias("_cond_o"),
+                 F.lit(True).alias("_hit_o"))
+    de = d.select(F.col("city").alias("_dc"), F.col("date").alias("_dd"), F.col("conditions").alias("_cond_d"),
+                  F.lit(True).alias("_hit_d"))
+    j = flights.join(o, (F.col("origin_city_name") == o._oc) & (F.col("fl_date") == o._od), "left").join(
+        de, (F.col("dest_city_name") == de._dc) & (F.col("fl_date") == de._dd), "left"
     )
     both = F.col("_hit_o").isNotNull() & F.col("_hit_d").isNotNull()
     unknown = F.lit("Unknown")
-    return j.select(
-        "id",
-        F.when(both, F.col("_cond_o")).otherwise(unknown).alias("conditions_origin"),
-        F.when(both, F.col("_cond_d")).otherwise(unknown).alias("conditions_dest"),
-        F.when(both, weather_class("_cond_o")).otherwise(unknown).alias("weather_origin"),
-        F.when(both, weather_class("_cond_d")).otherwise(unknown).alias("weather_dest"),
+    out = j.withColumns(
+        {
+            "conditions_origin": F.when(both, F.col("_cond_o")).otherwise(unknown),
+            "conditions_dest": F.when(both, F.col("_cond_d")).otherwise(unknown),
+            "weather_origin": F.when(both, weather_class("_cond_o")).otherwise(unknown),
+            "weather_dest": F.when(both, weather_class("_cond_d")).otherwise(unknown),
+        }
     )
+    return out.drop("_oc", "_od", "_cond_o", "_hit_o", "_dc", "_dd", "_cond_d", "_hit_d")
+
+
+DAILY_COLUMNS = ["conditions_origin", "conditions_dest", "weather_origin", "weather_dest"]
+
+
+def daily_weather_columns(flights: DataFrame, daily: DataFrame) -> DataFrame:
+    """``id``, conditions and weather class at both ends (see ``add_daily_weather``)."""
+    narrow = flights.select("id", "origin_city_name", "dest_city_name", "fl_date")
+    return add_daily_weather(narrow, daily).select("id", *DAILY_COLUMNS)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
