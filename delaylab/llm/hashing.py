@@ -8,15 +8,15 @@ many or how long the texts are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _PIECE = 1 << 20
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,14 +43,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts hold about a megabyte each, or one text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // _PIECE
+        at = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for a, b in zip(at[:-1], at[1:]):
+            yield batch.slice(a, b - a)
+
+
 def _pieces(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about a megabyte that cut no word."""
     at = 0
     while at < len(data):
         to = min(at + _PIECE, len(data))
         text_end = int(ends[np.searchsorted(ends, to)])
-        while to < text_end and not _SPACE[data[to]]:
-            gap = np.flatnonzero(_SPACE[data[to : min(to + 4096, text_end)]])
+        while to < text_end and not SPACE[data[to]]:
+            gap = np.flatnonzero(SPACE[data[to : min(to + 4096, text_end)]])
             to = to + int(gap[0]) if len(gap) else min(to + 4096, text_end)
         yield at, to
         at = to
@@ -67,7 +77,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for a, b in _pieces(data, ends):
         piece = data[a:b]
-        in_word = ~_SPACE[piece]
+        in_word = ~SPACE[piece]
         follows = np.zeros(b - a, dtype=bool)
         follows[1:] = in_word[:-1]
         cuts = ends[np.searchsorted(ends, a) : np.searchsorted(ends, b)] - a

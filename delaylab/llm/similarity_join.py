@@ -128,12 +128,12 @@ def _fronts(documents: DataFrame, words: int, percent: int, common: np.ndarray)
                 shingles.append(s[:keep])
                 sizes.append(keep)
             classes = np.fromiter(once, np.int64, len(once))
-            n = np.array([len(s) for s in once.values()], dtype=np.int64)
+            needed = _needed(np.array([len(s) for s in once.values()], dtype=np.int64), percent)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate(shingles).view(np.int64)),
                     pa.array(np.repeat(classes, sizes)),
-                    pa.array(np.repeat(_spare(_needed(n, percent)), sizes).astype(np.int32)),
+                    pa.array(np.repeat(_spare(needed), sizes).astype(np.int32)),
                 ],
                 ["shingle", "class", "enough"],
             )
@@ -270,3 +270,13 @@ def similar_documents(
             .otherwise(F.coalesce("component_id", "first_id")).alias("component_id"),
         )
     )
+
+
+def keep_one_of_each(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, words: int = 5) -> DataFrame:
+    """``documents`` with one document of each class of similar documents, that with the smallest id.
+
+    Documents that are similar to none stay, and so do rows without an id.
+    """
+    found = similar_documents(documents, id_column=id_column, text_column=text_column, percent=percent, words=words)
+    others = found.where(F.col(id_column) != F.col("component_id")).select(id_column)
+    return documents.join(others, id_column, "left_anti").select(*documents.columns)
