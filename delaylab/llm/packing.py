@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.tokens import TextEncoder
+from delaylab.llm.tokens import text_encoder
 
 LENGTHS = (512, 1024, 2048)
 STEP_TOKENS = 65_536
@@ -129,7 +129,7 @@ def pack_documents(
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         packer = Packer(TaskContext.get().partitionId() << 36)
         id_type = None
         for batch in batches:

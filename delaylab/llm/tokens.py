@@ -2,39 +2,53 @@
 
 from __future__ import annotations
 
+import json
+from functools import lru_cache
+
 import numpy as np
-import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 # How byte-level BPE vocabularies of this family split a text before merging.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_MOST_KEPT = 400_000
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG = 100_000
+
+
+def _byte_of_character() -> dict[str, int]:
+    """The byte that each character of a stored token stands for: printable ones themselves, others from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file, working out each distinct word only once.
+    """Encodes texts with a tokenizer file; names of special tokens in a text count as ordinary text.
 
-    BPE never merges across the words it splits a text into, so a text's ids are
-    those of its words in a row. Names of special tokens in a text count as
-    ordinary text. At most _MOST_KEPT words are remembered.
+    The file's merges are applied by the faster of two libraries that give the
+    same ids. Texts over _LONG characters go to the other one, since the first
+    cannot split very long runs of white space.
     """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, list[int]] = {}
+        self._any_length = Tokenizer.from_file(path)
+        self._any_length.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        special = {t["content"] for t in stored["added_tokens"]}
+        byte = _byte_of_character()
+        ranks = {bytes(byte[c] for c in t): i for t, i in stored["model"]["vocab"].items() if t not in special}
+        self._fast = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str, end: int) -> np.ndarray:
         """The ids of ``text``, then ``end``."""
-        words = _SPLIT.findall(text)
-        known = self._known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > _MOST_KEPT:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = found.ids
-        ids = [i for w in words for i in known[w]]
-        ids.append(end)
-        return np.array(ids, dtype="<u4")
+        if len(text) > _LONG:
+            ids = self._any_length.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self._fast.encode_ordinary(text)
+        return np.array([*ids, end], dtype="<u4")
+
+
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, made once per worker process."""
+    return TextEncoder(path)
