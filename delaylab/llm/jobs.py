@@ -15,6 +15,7 @@ from delaylab.llm.loss_difference import fit_loss_difference, score_documents
 from delaylab.llm.packing import pack_documents
 from delaylab.llm.quality import judge_quality
 from delaylab.llm.similarity_join import similar_documents
+from delaylab.llm.tables import materialize
 from delaylab.session import new_run_dir
 
 
@@ -54,7 +55,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("type") == "metadata", F.regexp_extract(F.col("payload").cast("string"), r"key: (\d+)", 1).cast("long")).alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("sha256"),
     )
-    captures = warc.resolve_revisits(warc.assemble_captures(measured))
+    captures = warc.resolve_revisits(warc.assemble_captures(materialize(measured, "web-records")))
     payload = F.coalesce("original.capture", "capture")
     return captures.select(
         F.col("metadata.page_id").alias("page_id"), payload.payload_bytes.alias("payload_bytes"), payload.sha256.alias("payload_digest"),

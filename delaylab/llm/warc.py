@@ -155,4 +155,6 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     originals = captures.select(
         F.col("record_id").alias("_refers_to"), F.struct(*[F.col(c) for c in captures.columns]).alias("original")
     )
-    return captures.join(originals, F.col("capture.refers_to") == F.col("_refers_to"), "left").drop("_refers_to")
+    # Captures that refer to nothing get a key of their own each, which spreads them and matches nothing.
+    sought = F.coalesce("capture.refers_to", F.concat(F.lit("-"), F.col("record_id")))
+    return captures.join(originals, sought == F.col("_refers_to"), "left").drop("_refers_to")
