@@ -5,8 +5,8 @@ one vocabulary and one set of bigrams, so that they differ only in their counts.
 A document's score is the mean over its words of the loss under the target
 model minus the loss under the background model: low scores read like the target.
 
-Counts come from every document. What the tasks are sent back is bounded: the
-VOCABULARY most frequent words, and the BIGRAMS most frequent pairs of them.
+Counts come from every document. The model itself is bounded: up to VOCABULARY
+words and BIGRAMS pairs of them, the most frequent ones, are kept apart.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.hashing import slices, word_hashes
+from delaylab.llm.tables import materialize
 
 VOCABULARY = 8192
-BIGRAMS = 1 << 20
+BIGRAMS = 1 << 18
 _DISCOUNT = 0.75
 
 
@@ -48,6 +50,23 @@ def _count(documents: DataFrame, keys: Callable[[pa.Array], tuple[np.ndarray, np
     return counted.groupBy("key").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
 
 
+def _most_frequent(counted: DataFrame, most: int) -> pd.DataFrame:
+    """The keys with the largest background counts, at most ``most``, by key.
+
+    Keys are taken by size class, from the most frequent class down to the last
+    that fits whole, so that the driver receives no more than it keeps.
+    """
+    size_class = F.floor(16 * F.log2("background"))
+    least, held = None, 0
+    for row in counted.groupBy(size_class.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["size"]
+    chosen = counted.where(size_class >= least if least is not None else F.lit(False))
+    return chosen.toArrow().to_pandas().sort_values("key")
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, at = word_hashes(texts)
     return hashes, np.repeat(np.arange(len(texts)), np.diff(at))
@@ -114,9 +133,9 @@ def fit_loss_difference(documents: DataFrame, *, text_column: str = "text", targ
     """Count both models; ``target_column`` is true for target documents, and null counts as false."""
     rows = documents.select(F.col(text_column).cast("string"), F.coalesce(F.col(target_column).cast("boolean"), F.lit(False)))
     spark = documents.sparkSession
-    words = _count(rows, _words)
+    words = materialize(_count(rows, _words), "word-counts")
     total = words.agg(F.sum("background"), F.sum("target")).first()
-    frequent = words.orderBy(F.desc("background"), "key").limit(VOCABULARY).toPandas()
+    frequent = _most_frequent(words, VOCABULARY)
     frequent["key"] = frequent["key"].to_numpy(np.int64).view(np.uint64)
     frequent = frequent.sort_values("key")
     vocabulary = frequent["key"].to_numpy(np.uint64)
@@ -127,7 +146,7 @@ def fit_loss_difference(documents: DataFrame, *, text_column: str = "text", targ
         codes, second = _pairs(_numbers(hashes, sent.value), owner, len(sent.value))
         return codes, owner[second]
 
-    bigrams = _count(rows, pairs).orderBy(F.desc("background"), "key").limit(BIGRAMS).toPandas().sort_values("key")
+    bigrams = _most_frequent(materialize(_count(rows, pairs), "word-pair-counts"), BIGRAMS)
     codes = bigrams["key"].to_numpy(np.int64)
     models = [
         BigramModel(frequent[c].to_numpy(float), (all_words or 0) - frequent[c].sum(), bigrams[c].to_numpy(float), codes)
