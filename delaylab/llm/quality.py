@@ -99,9 +99,9 @@ def _vote(value: Column, good: Column, bad: Column) -> Column:
 
 def _rules() -> dict[str, Column]:
     words, characters = F.col("n_words"), F.col("word_chars")
-    symbols, capitals = F.col("n_symbols") / characters, F.col("n_capitals") / characters
-    common, marks = F.col("n_common_words") / words, F.col("n_marks") / words
-    length, repeats = characters / words, F.col("n_repeat_words") / words
+    symbols, capitals = F.try_divide("n_symbols", characters), F.try_divide("n_capitals", characters)
+    common, marks = F.try_divide("n_common_words", words), F.try_divide("n_marks", words)
+    length, repeats = F.try_divide(characters, words), F.try_divide("n_repeat_words", words)
     long_enough = words >= 30
     return {
         "symbols": _vote(symbols, symbols < 0.01, symbols > 0.03),
