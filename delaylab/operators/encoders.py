@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.operators.persist import load_params, load_table, save_params, save_table
-from delaylab.operators.sizing import broadcast_if_small
+from delaylab.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 STATS = ["mean", "median", "std", "min", "max"]
 
@@ -55,15 +55,14 @@ class GroupStatsModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``{key}_delay_{stat}`` for every key; no value is NULL."""
-        # One size check for all keys: each per-key slice is no larger than the whole.
-        small = broadcast_if_small(self.lookup) is not self.lookup
+        sizes = {r["key_name"]: r["count"] for r in self.lookup.groupBy("key_name").count().collect()}
         out = df
         for k in self.keys:
             lk = self.lookup.filter(F.col("key_name") == k).select(
                 F.col("key_value").alias(f"_kv_{k}"),
                 *[F.col(s).alias(f"_{k}_{s}") for s in STATS],
             )
-            lk = F.broadcast(lk) if small else lk
+            lk = F.broadcast(lk) if sizes.get(k, 0) <= DEFAULT_BROADCAST_ROWS else lk
             out = out.join(lk, F.col(k).cast("string") == F.col(f"_kv_{k}"), "left")
             fb = self.fallbacks[k]
             out = out.select(

@@ -99,6 +99,8 @@ class FeaturePipeline:
             fitted.append(f)
             cur = f.transform(cur).persist()
             held.append(cur)
+        if len(held) > 1:
+            cur.count()  # computed from the earlier steps' rows while those are still held
         for h in held[:-1]:
             h.unpersist()
         return FittedPipeline(fitted), cur

@@ -105,14 +105,14 @@ def train_linear(
             blocks.append((f"{c}__index", size))
             block_values[f"{c}__index"] = (c, onehot.vocab[c], bool(onehot.other.get(c)))
     feats = feats.withColumn(TARGET_COLUMN, target_column(target, label, yj))
+    design = ridge.Design(list(dense), blocks)
+    # Dense features are standardised over all training rows, also those the line is not fitted on.
+    scaler = transforms.fit_scaler(feats, list(dense))
     if fit_filter is not None:
         feats = feats.filter(fit_filter)
-    design = ridge.Design(list(dense), blocks)
     fold_col = fold if fold is not None else fold_of("id")
     feats = feats.cache()
     grams = ridge.fold_grams(feats, design, TARGET_COLUMN, fold_col)
-    # Dense features use the scaler's statistics over their own non-null training values.
-    scaler = transforms.fit_scaler(feats, list(dense))
     base = ridge.feature_scale(grams.sum(axis=0))
     scale = base.copy()
     for k, c in enumerate(dense):

@@ -13,20 +13,6 @@ FOLD_SALT = "fold:"
 N_FOLDS = 5
 
 
-def keep_only(df: DataFrame, *cols: str) -> DataFrame:
-    """Projection that raises on unknown names."""
-    unknown = [c for c in cols if c not in df.columns]
-    if unknown:
-        raise KeyError(f"unknown columns: {unknown}")
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """``drop`` that raises on unknown names (Spark's ``drop`` ignores them)."""
-    unknown = [c for c in cols if c not in df.columns]
-    if unknown:
-        raise KeyError(f"unknown columns: {unknown}")
-    return df.drop(*cols)
 
 
 def clean_training(flights: DataFrame) -> DataFrame:
@@ -126,3 +112,11 @@ def audit_split(source: DataFrame, train: DataFrame, test: DataFrame, key: str =
         F.count_if(in_split & ~in_src).cast("long").alias("extra_rows"),
         F.coalesce(F.sum(changed_rows), F.lit(0)).cast("long").alias("changed_rows"),
     )
+
+
+def require_sound_split(audit: DataFrame) -> None:
+    """Raise unless the row of ``audit_split`` shows disjoint, complete and unchanged splits."""
+    counts = audit.first().asDict()
+    wrong = {c: counts[c] for c in ("overlap_rows", "missing_rows", "extra_rows", "changed_rows") if counts[c]}
+    if wrong:
+        raise ValueError(f"the written splits differ from their source: {wrong}")

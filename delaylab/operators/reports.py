@@ -23,10 +23,12 @@ def long_values(df: DataFrame, cols: list[str], name: str = "column_name", value
 def describe(df: DataFrame, cols: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column, nulls ignored.
 
+    A column without values has a count of 0 and nulls.
+
     Exact quartiles interpolate linearly at (count-1)p; ``approx`` uses
     ``percentile_approx`` whose values are observed values within 1/accuracy rank error.
     """
-    long = long_values(df, cols).filter(F.col("value").isNotNull())
+    long = long_values(df, cols)
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     q = (
         F.percentile_approx("value", probs, accuracy)
@@ -160,12 +162,3 @@ def box_summary(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
         F.count_if((v < lo) | (v > hi)).cast("long").alias("outliers"),
     )
     return q.join(w, group_cols)
-
-
-def group_center(df: DataFrame, keys: list, value: str) -> DataFrame:
-    """count, mean and exact median of ``value`` per key."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.avg(value).alias("mean"),
-        F.median(value).alias("median"),
-    )

@@ -175,6 +175,16 @@ def daily_weather_columns(flights: DataFrame, daily: DataFrame) -> DataFrame:
     return add_daily_weather(narrow, daily).select("id", *DAILY_COLUMNS)
 
 
+def delays_by_class(flights: DataFrame, daily: DataFrame) -> DataFrame:
+    """Two rows per flight (side, weather, v): departure delay at the origin and arrival delay at the destination."""
+    narrow = flights.select("origin_city_name", "dest_city_name", "fl_date", "dep_delay", "arr_delay")
+    sides = F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"weather_{side}").alias("weather"), F.col(delay).alias("v"))
+        for side, delay in (("origin", "dep_delay"), ("dest", "arr_delay"))
+    ])
+    return add_daily_weather(narrow, daily).select(F.explode(sides).alias("_s")).select("_s.*")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """The day's conditions text of each stored response; NULL for failed or bad answers."""
     return responses.select(

@@ -45,10 +45,12 @@ def write_splits(spark: SparkSession, curated: DataFrame, out_dir: str | None =
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id`` and ``split`` ('train' or 'test') per curated flight, by a stable hash of the id.
 
-    Also writes both split tables (all curated columns) to the work folder.
+    Also writes both split tables (all curated columns) to the work folder, and
+    raises if they are not disjoint, complete and unchanged.
     """
     curated = inputs.curated(spark, data_dir)
     paths = write_splits(spark, curated)
+    prepare.require_sound_split(prepare.audit_split(curated, spark.read.parquet(paths["train"]), spark.read.parquet(paths["test"])))
     train = spark.read.parquet(paths["train"]).select("id", F.lit("train").alias("split"))
     test = spark.read.parquet(paths["test"]).select("id", F.lit("test").alias("split"))
     return train.unionByName(test)

@@ -103,6 +103,18 @@ def score_submission(spark: SparkSession, data_dir: str, model_path: str | None
     return out
 
 
+def route_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past mean delay of each flight's route for the flights to score, over all routes: the baseline to beat."""
+    past = inputs.cleaned_train(spark, data_dir).select("origin", "dest", "arr_delay")
+    routes = past.groupBy("origin", "dest").agg(F.avg("arr_delay").alias("_mean"))
+    overall = past.agg(F.avg("arr_delay")).first()[0]
+    rows = tables.flights_for_scoring(spark, data_dir).select(*SUBMISSION_KEYS)
+    return rows.join(routes, ["origin", "dest"], "left").select(
+        *SUBMISSION_KEYS, F.coalesce("_mean", F.lit(overall).cast("double")).alias("origin__dest_mean"),
+        F.col("_mean").isNotNull().cast("int").alias("has_origin__dest_mean"),
+    )
+
+
 def final_model_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, min and max held-out R2 over five folds for each of the 13 penalties."""
     model = fit_final_model(spark, data_dir)
@@ -219,8 +231,7 @@ def ridge_schedule_model(spark: SparkSession, data_dir: str, alpha: float = 1.0)
     """Ridge coefficients on standardised scheduled duration and distance for a fixed penalty."""
     cols = ["crs_elapsed_time", "distance"]
     train = inputs.cleaned_train(spark, data_dir)
-    rows = train.dropna(subset=cols)
-    model = linear.train_linear(rows, fx.FeaturePipeline([]), cols, "raw", [alpha])
+    model = linear.train_linear(train, fx.FeaturePipeline([]), cols, "raw", [alpha])
     # Report the line on the z-scored features: the same predictions, intercept shifted.
     from delaylab.operators import transforms
 

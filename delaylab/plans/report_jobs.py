@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions import columns as C
-from delaylab.operators import reports
+from delaylab.operators import encoders, prepare, reports, weather
 from delaylab.plans import inputs
 from delaylab.sources.schemas import NUMERIC_MEASURES
 
@@ -95,8 +95,11 @@ def state_coverage(spark: SparkSession, data_dir: str, target: float = 0.5) -> D
     from pyspark.sql.window import Window
 
     w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = r.withColumn("cumulative_share", F.sum("share").over(w))
-    return r.filter(F.col("cumulative_share") - F.col("share") < target).select(
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Whole flights are compared, so that a half reached exactly is not missed by rounding.
+    before = F.sum("flights").over(w) - F.col("flights")
+    r = r.withColumns({"cumulative_share": F.sum("share").over(w), "_before": before, "_all": F.sum("flights").over(everything)})
+    return r.filter(F.col("_before") < F.lit(target) * F.col("_all")).select(
         "state", "rank", "flights", "cumulative_share"
     )
 
@@ -160,17 +163,32 @@ def carrier_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delay, monthly distance, passengers and fuel per carrier, side by side."""
-    carriers = inputs.curated(spark, data_dir).select(F.col("op_unique_carrier").alias("carrier")).distinct()
-    d = carrier_monthly_delay(spark, data_dir).select(F.col("op_unique_carrier").alias("carrier"), "avg_monthly_delay")
-    m = carrier_monthly_distance(spark, data_dir).select(F.col("op_unique_carrier").alias("carrier"), "avg_monthly_distance")
-    p = carrier_passengers(spark, data_dir).select(F.col("unique_carrier").alias("carrier"), "passengers")
-    g = carrier_fuel(spark, data_dir).select(F.col("unique_carrier").alias("carrier"), "total_gallons")
-    out = carriers.filter(F.col("carrier").isNotNull())
-    for t in (d, m, p, g):
-        out = out.join(t, "carrier", "left")
+    months = inputs.curated(spark, data_dir).filter(F.col("op_unique_carrier").isNotNull()).groupBy(
+        F.col("op_unique_carrier").alias("carrier"), F.month("fl_date").alias("month")
+    ).agg(F.avg("arr_delay").alias("delay"), F.sum("distance").alias("distance"))
+    out = months.groupBy("carrier").agg(F.avg("delay").alias("avg_monthly_delay"), F.avg("distance").alias("avg_monthly_distance"))
+    for name, value in (("passengers", "passengers"), ("fuel_consumption", "total_gallons")):
+        totals = inputs.raw(spark, data_dir, name).groupBy(F.col("unique_carrier").alias("carrier")).agg(F.sum(value).alias(value))
+        out = out.join(totals, "carrier", "left")
     return out
 
 
+def delay_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay and taxi-out time by scheduled hour of departure, and by the route's mean delay in whole minutes."""
+    cleaned = inputs.cleaned(spark, data_dir).select("id", "origin", "dest", "crs_dep_time", "arr_delay", "taxi_out")
+    routes = encoders.RouteMeanEncoder(["origin", "dest"], 100).fit(prepare.train_rows(cleaned))
+    hour = F.struct(F.lit("hour").alias("profile"), F.pmod(F.floor(F.col("crs_dep_time") / 100), F.lit(24)).cast("int").alias("bucket"))
+    route = F.when(
+        F.col("has_origin__dest_mean") == 1,
+        F.struct(F.lit("route_mean").alias("profile"), F.floor("origin__dest_mean").cast("int").alias("bucket")),
+    )
+    both = routes.transform(cleaned).select(F.explode(F.array(hour, route)).alias("_p"), "arr_delay", "taxi_out").filter("_p is not null")
+    return both.groupBy("_p.profile", "_p.bucket").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("arr_delay").alias("mean_arr_delay"),
+        F.median("arr_delay").alias("median_arr_delay"), F.avg("taxi_out").alias("mean_taxi_out"),
+    )
+
+
 def event_severity_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events by type and severity, 0 in empty cells (a pivot)."""
     ev = inputs.raw(spark, data_dir, "weather_events").dropDuplicates(["event_id"]).filter(F.col("severity").isNotNull())
@@ -188,14 +206,9 @@ def delay_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> Data
 
 def delay_box_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of departure delay by origin weather class and arrival delay by destination class."""
-    from delaylab.operators.weather import daily_weather_columns
-
-    cleaned = inputs.cleaned(spark, data_dir)
-    w = daily_weather_columns(cleaned, inputs.raw(spark, data_dir, "daily_weather"))
-    j = cleaned.select("id", "dep_delay", "arr_delay").join(w, "id")
-    o = j.select(F.lit("origin").alias("side"), F.col("weather_origin").alias("weather"), F.col("dep_delay").alias("v"))
-    d = j.select(F.lit("dest").alias("side"), F.col("weather_dest").alias("weather"), F.col("arr_delay").alias("v"))
-    both = o.unionByName(d).filter(F.col("weather") != "Unknown")
+    both = weather.delays_by_class(inputs.cleaned(spark, data_dir), inputs.raw(spark, data_dir, "daily_weather")).filter(
+        F.col("weather") != "Unknown"
+    )
     return reports.box_summary(both, ["side", "weather"], "v").select(
         "side", "weather", "flights", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )

@@ -16,25 +16,26 @@ def localize_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.events(spark, data_dir)
 
 
-def enrich_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per curated flight, 16 event columns: type flags and severity at origin and destination."""
-    flights = inputs.curated(spark, data_dir)
-    return weather.event_weather_columns(flights, inputs.events(spark, data_dir))
+def enrich_weather_events(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per curated flight, 16 event columns: type flags and severity at origin and destination.
 
-
-def write_enriched_flights(spark: SparkSession, data_dir: str, out_path: str | None = None) -> str:
-    """Write curated flights plus the 16 event columns; returns the table path."""
-    flights = inputs.curated(spark, data_dir)
-    enriched = weather.add_event_weather(flights, inputs.events(spark, data_dir))
+    Writes the curated flights with these columns to ``out_path``, or to a new folder, and reads them from there.
+    """
+    enriched = weather.add_event_weather(inputs.curated(spark, data_dir), inputs.events(spark, data_dir))
     path = out_path or new_run_dir(spark, "enriched_flights")
     tables.write_table(enriched, path)
-    return path
+    return spark.read.parquet(path).select("id", *weather.EVENT_COLUMNS)
+
 
+def enrich_daily_weather(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per curated flight, conditions and weather class at both ends from daily city weather.
 
-def enrich_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per curated flight, conditions and weather class at both ends from daily city weather."""
-    flights = inputs.curated(spark, data_dir)
-    return weather.daily_weather_columns(flights, inputs.raw(spark, data_dir, "daily_weather"))
+    Writes the curated flights with these columns to ``out_path``, or to a new folder, and reads them from there.
+    """
+    enriched = weather.add_daily_weather(inputs.curated(spark, data_dir), inputs.raw(spark, data_dir, "daily_weather"))
+    path = out_path or new_run_dir(spark, "daily_enriched_flights")
+    tables.write_table(enriched, path)
+    return spark.read.parquet(path).select("id", *weather.DAILY_COLUMNS)
 
 
 def parse_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +43,22 @@ def parse_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.parse_responses(inputs.raw(spark, data_dir, "weather_responses"))
 
 
-def refresh_daily_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_weather_cache(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Daily weather merged with usable stored responses for the city-days flights need.
 
-    The merged table is written to a fresh folder and read back, so a rerun or
-    restart rebuilds the same table with no repeats.
+    Writes ``daily_weather`` and ``missing``, the needed city-days that are still
+    without weather, under ``out_path`` or a new folder. A rerun rebuilds the same
+    tables with no repeats; ``out_path`` must not hold the input.
     """
-    merged, _still_missing = weather.refresh_daily_weather(
+    merged, still_missing = weather.refresh_daily_weather(
         inputs.curated(spark, data_dir),
         inputs.raw(spark, data_dir, "daily_weather"),
         inputs.raw(spark, data_dir, "weather_responses"),
     )
-    path = new_run_dir(spark, "daily_weather")
-    tables.write_table(merged, path)
-    return spark.read.parquet(path)
+    path = out_path or new_run_dir(spark, "daily_weather")
+    tables.write_table(merged, f"{path}/daily_weather")
+    tables.write_table(still_missing, f"{path}/missing")
+    return spark.read.parquet(f"{path}/daily_weather")
 
 
 def missing_city_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,10 +99,6 @@ def flights_for_scoring(spark: SparkSession, data_dir: str, fmt: str = "parquet"
     return with_schedule_timestamps(raw.select(*_typed_flight_columns(raw)))
 
 
-def distinct_by_key(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key for tables whose rows with equal keys are copies."""
-    return df.dropDuplicates(key)
-
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table; CSV is written with a header."""

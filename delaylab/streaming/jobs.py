@@ -21,14 +21,19 @@ from delaylab.sources import schemas, tables
 from delaylab.sources.schemas import SUBMISSION_KEYS
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files named ``name.parquet`` or ``name-<part>.parquet`` in ``folder`` as a stream."""
-    return (
-        spark.readStream.schema(schemas.RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table ``name`` in ``folder`` as a stream: ``name.parquet`` or ``name-<part>.parquet``, each a file or a folder of files.
+
+    Without ``files_per_batch`` a batch takes all files that are there.
+    """
+    reader = spark.readStream.schema(schemas.RAW_SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def _batch_writer(sink: str, transform):
@@ -51,22 +56,32 @@ def run_to_end(stream_writer) -> None:
 
 
 def enrich_stream(
-    spark: SparkSession, source_dir: str, events: DataFrame, sink: str, checkpoint: str
+    spark: SparkSession, source_dir: str, events: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None
 ):
-    """Start (and finish) the enrichment stream: one row per distinct flight id in ``sink``."""
-    raw = read_stream(spark, source_dir, "flights")
+    """Start (and finish) the enrichment stream: curated columns and event weather, one row per distinct flight id in ``sink``."""
+    raw = read_stream(spark, source_dir, "flights", files_per_batch)
     typed = tables.curate_flights(raw, dedupe=False).flights.dropDuplicates(["id"])
     localized = events.cache()
 
     def enrich(batch: DataFrame) -> DataFrame:
-        return weather.event_weather_columns(batch, localized)
+        return weather.add_event_weather(batch, localized)
 
-    run_to_end(typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink, enrich)))
+    # The ids seen so far are kept on disk rather than in memory.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        run_to_end(typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink, enrich)))
+    finally:
+        spark.conf.set(STATE_STORE, before)
+        localized.unpersist()
 
 
-def stream_enrich_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 16 event-weather columns per distinct flight id, computed over flights read as a stream."""
-    run = new_run_dir(spark, "stream_enrich")
+def stream_enrich_weather_events(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The 16 event-weather columns per distinct flight id, computed over flights read as a stream.
+
+    Called again with the same ``run_dir`` it goes on where the last run stopped.
+    """
+    run = run_dir or new_run_dir(spark, "stream_enrich")
     enrich_stream(spark, data_dir, inputs.events(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink").select("id", *weather.EVENT_COLUMNS)
 
@@ -82,14 +97,20 @@ def score_stream(spark: SparkSession, source_dir: str, model: linear.LinearModel
     run_to_end(typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink, score)))
 
 
-def stream_score_schedules(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Submission rows for flights to score read as a stream, with a saved final model held static."""
+def stream_score_schedules(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Submission rows for flights to score read as a stream, with a saved final model held static.
+
+    Without ``model_path`` a model is trained and saved first. Called again with
+    the same ``run_dir`` it goes on where the last run stopped.
+    """
     from delaylab.plans.models import fit_final_model, model_dir
 
     if model_path is None:
         model_path = model_dir(spark)
         linear.save_final_model(spark, fit_final_model(spark, data_dir), model_path)
     model = linear.load_final_model(spark, model_path, inputs.events(spark, data_dir).cache())
-    run = new_run_dir(spark, "stream_score")
+    run = run_dir or new_run_dir(spark, "stream_score")
     score_stream(spark, data_dir, model, f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink").select(*SUBMISSION_KEYS, "predicted_delay")
