@@ -45,7 +45,7 @@ def _record(kind: str, record_id: Column, fields: dict[str, Column], block: Colu
 
 
 def write_archives(pages: DataFrame, path: str, *, key: str, url: str, payload: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a capture of every page to WARC files in the folder ``path``.
+    """Write a capture of every page to gzipped WARC files in the folder ``path``.
 
     Of pages with equal payloads of LEAST_SHARED_BYTES or more, the one with the
     smallest key is stored as a response and the others as revisits of it. A null
@@ -87,7 +87,7 @@ def write_archives(pages: DataFrame, path: str, *, key: str, url: str, payload:
         ),
     )
     mean = rows.agg(F.avg(size)).first()[0] or 0
-    linked.select(F.explode(records).alias("value")).write.option("lineSep", _END).option(
+    linked.select(F.explode(records).alias("value")).write.option("lineSep", _END).option("compression", "gzip").option(
         "maxRecordsPerFile", max(3, int(3 * ARCHIVE_BYTES / (mean + 1500)))
     ).text(path)
 
