@@ -16,6 +16,7 @@ from delaylab.llm.packing import pack_documents
 from delaylab.llm.quality import judge_quality
 from delaylab.llm.similarity_join import similar_documents
 from delaylab.llm.tables import materialize
+from delaylab.operators.sizing import broadcast_if_small
 from delaylab.session import new_run_dir
 
 
@@ -78,7 +79,7 @@ def target_loss_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good than like all documents."""
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
     documents = _table(spark, data_dir, "documents")
-    model = fit_loss_difference(documents.join(good, "doc_id", "left"), target_column="is_target")
+    model = fit_loss_difference(documents.join(broadcast_if_small(good), "doc_id", "left"), target_column="is_target")
     return score_documents(documents, model)
 
 
