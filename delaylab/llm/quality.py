@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.tables import materialize, text_of
+from delaylab.operators.sizing import broadcast_if_small
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW = 5
@@ -195,4 +196,4 @@ def judge_quality(
 def keep_good(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` without those that judge_quality rejects. Rows without an id cannot be told apart and stay."""
     rejected = judge_quality(documents, id_column=id_column, text_column=text_column).where("not kept").select(id_column)
-    return documents.join(rejected, id_column, "left_anti").select(*documents.columns)
+    return documents.join(broadcast_if_small(rejected), id_column, "left_anti").select(*documents.columns)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from delaylab.llm.components import connected_components
 from delaylab.llm.hashing import mix, shingle_sets
 from delaylab.llm.tables import materialize, shared_keys
+from delaylab.operators.sizing import broadcast_if_small
 
 # Front shingles beyond the fewest that the filter needs, as a share of the set.
 SPARE = 0.05
@@ -253,7 +254,8 @@ def similar_documents(
     tiles = near.groupBy("area").agg(
         F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"), F.count("*").alias("sets")
     ).where("sets > 1")
-    chosen = known.join(near.join(tiles, "area").select("id", "class", "area", "tiles"), "id")
+    candidates = materialize(near.join(tiles, "area").select("id", "class", "area", "tiles"), "similarity-tiles")
+    chosen = known.join(broadcast_if_small(candidates), "id")
     roots = connected_components(_links(chosen, words, percent)).withColumnRenamed("node", "class")
     linked = classes.join(roots, "class")
     least = linked.union(
@@ -278,5 +280,5 @@ def keep_one_of_each(documents: DataFrame, *, id_column: str = "doc_id", text_co
     Documents that are similar to none stay, and so do rows without an id.
     """
     found = similar_documents(documents, id_column=id_column, text_column=text_column, percent=percent, words=words)
-    others = found.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return documents.join(others, id_column, "left_anti").select(*documents.columns)
+    others = materialize(found.where(F.col(id_column) != F.col("component_id")).select(id_column), "similar-others")
+    return documents.join(broadcast_if_small(others), id_column, "left_anti").select(*documents.columns)
