@@ -35,9 +35,9 @@ from delaylab.llm.tables import materialize, shared_keys
 from delaylab.operators.sizing import broadcast_if_small
 
 # Front shingles beyond the fewest that the filter needs, as a share of the set.
-SPARE = 0.05
+SPARE = 0.1
 # A shingle in more than one of so many documents counts as common.
-COMMON_SHARE = 1000
+COMMON_SHARE = 5000
 # Shingles that the documents of one tile hold together, on average.
 TILE_SHINGLES = 2_000_000
 _ORDERS = (np.uint64(0x6A09E667F3BCC909), np.uint64(0xBB67AE8584CAA73B))
