@@ -20,7 +20,7 @@ def _hang(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``edges``, root being the smallest node it can reach.
+    """(node, root) for every node of ``edges`` but the roots, root being the smallest node it can reach.
 
     ``edges`` has two columns of one ordered type; loops and repeated edges do
     no harm, edges with a null are ignored. A node without an edge to another

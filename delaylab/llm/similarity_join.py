@@ -2,15 +2,15 @@
 
 Two documents with a Jaccard similarity of at least ``percent`` must share
 shingles near the front of both documents' shingle lists, whatever global order
-the lists are sorted by. The join uses that filter under several orders at once:
+the lists are sorted by. The join uses that filter under several orders in turn:
 
-1. Under the first order (shingles that many documents use come last, the rest
-   by hash) every document sends the front of its list through one shuffle. Only
-   documents that share enough of it with others stay, and documents that share
-   a front shingle fall into one neighbourhood.
-2. Inside a neighbourhood two documents are candidates only if their fronts also
-   meet under the second and third order and their sizes allow the similarity.
-   Only those candidates have their full sets compared.
+1. By hash: every document sends the front of its list through one shuffle, and
+   only those that share enough of it with others stay.
+2. Rarest first, among the documents left: passages that many documents quote
+   move to the end, so a document stays only if most of it occurs elsewhere.
+   Documents that share a front shingle fall into one neighbourhood.
+3. By two more hashes, inside a neighbourhood: only documents whose fronts meet
+   under both, and whose sizes allow the similarity, have their sets compared.
 
 Documents with equal sets are one class from the start, so copies cost nothing.
 No pair of documents is ever written out as a row: a neighbourhood is cut into
@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.llm.components import connected_components
@@ -36,8 +36,6 @@ from delaylab.operators.sizing import broadcast_if_small
 
 # Front shingles beyond the fewest that the filter needs, as a share of the set.
 SPARE = 0.1
-# A shingle in more than one of so many documents counts as common.
-COMMON_SHARE = 5000
 # Shingles that the documents of one tile hold together, on average.
 TILE_SHINGLES = 2_000_000
 _ORDERS = (np.uint64(0x6A09E667F3BCC909), np.uint64(0xBB67AE8584CAA73B))
@@ -68,6 +66,13 @@ def _sets(batch: pa.RecordBatch, words: int) -> tuple[list, list[np.ndarray]]:
     return batch.column(0), shingle_sets(batch.column(1), words)
 
 
+def _known_sets(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Row numbers and sets of the texts that belong to the row's class; a repeated id may bring others."""
+    sets, classes = shingle_sets(batch.column("text"), words), batch.column("class").to_pylist()
+    rows = [i for i, (s, c) in enumerate(zip(sets, classes)) if _class_of(s) == c]
+    return np.array(rows, dtype=np.int64), [sets[i] for i in rows]
+
+
 def document_sets(documents: DataFrame, words: int) -> DataFrame:
     """(id, class, n): the size of each document's shingle set; equal sets have equal classes."""
 
@@ -83,79 +88,76 @@ def document_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(describe, f"id {kind}, class long, n long")
 
 
-def common_shingles(documents: DataFrame, words: int, rows: int) -> np.ndarray:
-    """Sorted hashes of shingles that more than one in COMMON_SHARE documents hold.
+def _fronts(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """(shingle, class, enough): each set's extended front in hash order.
 
-    Every batch reports the shingles that are common within it, and Spark adds
-    the counts up. There can be no more of them than COMMON_SHARE times the mean
-    set size. Which ones are found only changes the speed of the join.
+    A front longer by s than it must be shares at least s + 1 shingles with that
+    of a similar set; ``enough`` is that number for the smallest similar set.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, sets = _sets(batch, words)
-            values, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= max(3, len(sets) // (2 * COMMON_SHARE))
+            once = {_class_of(s): s for s in _sets(batch, words)[1] if len(s)}
+            size = np.array([len(s) for s in once.values()], dtype=np.int64)
+            needed = _needed(size, percent)
+            keep = np.minimum(size, size - needed + _spare(size))
+            fronts = [s[:k] for s, k in zip(once.values(), keep)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "held"]
+                [
+                    pa.array(np.concatenate([np.zeros(0, np.uint64), *fronts]).view(np.int64)),
+                    pa.array(np.repeat(np.fromiter(once, np.int64, len(once)), keep)),
+                    pa.array(np.repeat(_spare(needed), keep).astype(np.int32)),
+                ],
+                ["shingle", "class", "enough"],
             )
 
-    found = (
-        documents.mapInArrow(count, "shingle long, held long").groupBy("shingle").agg(F.sum("held").alias("held"))
-        .where(F.col("held") * COMMON_SHARE > rows).select("shingle").toPandas()
-    )
-    return np.sort(found["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+    return documents.mapInArrow(send, "shingle long, class long, enough int")
 
 
-def _fronts(documents: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(shingle, class, enough): each set's extended front under the first order.
+def _with_partners(fronts: DataFrame) -> DataFrame:
+    """(class): classes whose front shares enough shingles with others."""
+    shared = fronts.join(shared_keys(fronts, "shingle", "class"), "shingle")
+    return shared.groupBy("class").agg(F.count("*").alias("met"), F.first("enough").alias("enough")).where("met >= enough").select("class")
 
-    A front longer by s than it must be shares at least s + 1 shingles with that
-    of a similar set; ``enough`` is that number for the smallest similar set.
-    """
-    known = documents.sparkSession.sparkContext.broadcast(common)
+
+def _shingle_rows(documents: DataFrame, words: int) -> DataFrame:
+    """(shingle, class, n): all shingles of every set. Expects text and class."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = known.value
         for batch in batches:
-            once = {_class_of(s): s for s in _sets(batch, words)[1] if len(s)}
-            shingles, sizes = [np.zeros(0, np.uint64)], []
-            for s in once.values():
-                keep = min(len(s), len(s) - _needed(len(s), percent) + int(_spare(len(s))))
-                if len(often):
-                    at = np.minimum(np.searchsorted(often, s), len(often) - 1)
-                    late = often[at] == s
-                    s = np.concatenate([s[~late], s[late]])
-                shingles.append(s[:keep])
-                sizes.append(keep)
-            classes = np.fromiter(once, np.int64, len(once))
-            needed = _needed(np.array([len(s) for s in once.values()], dtype=np.int64), percent)
+            rows, sets = _known_sets(batch, words)
+            size = np.array([len(s) for s in sets], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate(shingles).view(np.int64)),
-                    pa.array(np.repeat(classes, sizes)),
-                    pa.array(np.repeat(_spare(needed), sizes).astype(np.int32)),
+                    pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)),
+                    pa.array(np.repeat(batch.column("class").to_numpy()[rows], size)),
+                    pa.array(np.repeat(size, size).astype(np.int32)),
                 ],
-                ["shingle", "class", "enough"],
+                ["shingle", "class", "n"],
             )
 
-    return documents.mapInArrow(send, "shingle long, class long, enough int")
+    return documents.select("text", "class").mapInArrow(send, "shingle long, class long, n int")
 
 
-def _neighbourhoods(fronts: DataFrame) -> DataFrame:
-    """(class, area): classes whose front shares enough shingles with others, and where they belong."""
-    shared = fronts.join(shared_keys(fronts, "shingle", "class"), "shingle")
-    near = materialize(
-        shared.groupBy("class").agg(
-            F.count("*").alias("met"), F.first("enough").alias("enough"), F.collect_set("hub").alias("hubs")
-        ).where("met >= enough").select("class", "hubs"),
-        "similarity-candidates",
+def _neighbourhoods(shingles: DataFrame, percent: int) -> DataFrame:
+    """(class, area): classes whose fronts meet others', rarest shingles first, and where they belong.
+
+    A front leaves out the most frequent shingles, one fewer than similar sets
+    must share. Shingles of a single set lead every front and can't meet another.
+    """
+    held = (
+        shingles.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("sets"))
+        .where("low < high").select("shingle", "sets")
     )
-    areas = connected_components(near.select("class", F.explode("hubs").alias("hub")))
-    # A class that is the hub of all its shingles has no edge of its own.
-    return near.select("class").join(areas.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", F.coalesce("root", "class").alias("area")
+    most_frequent = Window.partitionBy("class").orderBy(F.desc("sets"), F.desc("shingle"))
+    fronts = materialize(
+        shingles.join(held, "shingle").withColumn("place", F.row_number().over(most_frequent))
+        .where(F.col("place") * 100 >= F.col("n") * percent).select("shingle", "class"),
+        "similarity-fronts",
     )
+    met = fronts.join(shared_keys(fronts, "shingle", "class"), "shingle").select("class", "hub")
+    areas = connected_components(met).select(F.col("node").alias("class"), F.col("root").alias("area"))
+    return areas.union(areas.select("area", "area").distinct())
 
 
 class _Index:
@@ -205,10 +207,10 @@ def _links(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column("text"), words)
+            rows, sets = _known_sets(batch, words)
+            kept = batch.select(["class", "area", "tiles"]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), batch.column("area"), batch.column("tiles"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["class", "area", "tiles", "shingles"],
+                [*kept.columns, pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "area", "tiles", "shingles"]
             )
 
     own = F.pmod(F.xxhash64("class"), F.col("tiles"))
@@ -247,13 +249,11 @@ def similar_documents(
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     known = rows.where("id is not null")
     members = materialize(document_sets(rows, words), "similarity-sets")
-    common = common_shingles(known, words, members.count())
-    near = _neighbourhoods(_fronts(known, words, percent, common))
     classes = members.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n")).where("id is not null")
-    near = materialize(near.join(classes, "class"), "similarity-areas")
-    tiles = near.groupBy("area").agg(
-        F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"), F.count("*").alias("sets")
-    ).where("sets > 1")
+    partnered = materialize(_with_partners(_fronts(known, words, percent)).join(classes, "class"), "similarity-partnered")
+    shingles = materialize(_shingle_rows(known.join(broadcast_if_small(partnered.select("id", "class")), "id"), words), "similarity-shingles")
+    near = materialize(_neighbourhoods(shingles, percent).join(partnered, "class"), "similarity-areas")
+    tiles = near.groupBy("area").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
     candidates = materialize(near.join(tiles, "area").select("id", "class", "area", "tiles"), "similarity-tiles")
     chosen = known.join(broadcast_if_small(candidates), "id")
     roots = connected_components(_links(chosen, words, percent)).withColumnRenamed("node", "class")

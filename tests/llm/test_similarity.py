@@ -83,3 +83,16 @@ def test_repeated_passages_are_found_and_cut(spark):
     left = {r.doc_id: r.text for r in without_repeats(frame(spark, texts)).collect()}
     assert left[1] == texts[1] and left[2] == texts[2]
     assert len(texts[3]) - len(left[3]) == sum(r.end - r.start for r in found if r.doc_id == 3)
+
+
+def test_a_repeated_id_with_another_text_hides_no_link(spark):
+    base = prose(7, 120)
+    rows = [(1, base), (1, prose(8, 120)), (1, base), (2, _edited(base, [3])), (3, prose(9, 90))]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.component_id for r in found) == [1, 1, 1, 1, 3]
+
+
+def test_quoted_passages_make_no_links(spark):
+    shared = [prose(300 + i, 60) for i in range(6)]
+    texts = {i: f"{shared[i % 6]} {prose(400 + i, 40)} {shared[(i + 1) % 6]}" for i in range(60)}
+    assert all(r.component_id == r.doc_id for r in similar_documents(frame(spark, texts)).collect())
