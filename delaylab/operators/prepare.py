@@ -11,8 +11,15 @@ from delaylab.sources.schemas import LABEL, OPERATIONAL_COLUMNS, SPARSE_COLUMNS
 SPLIT_SEED = 729
 FOLD_SALT = "fold:"
 N_FOLDS = 5
+# Columns that are filled in at or after departure; a plane's tail number may still change until then.
+AFTER_DEPARTURE = {*OPERATIONAL_COLUMNS, *SPARSE_COLUMNS, "cancelled", "diverted"} - {"tail_num"}
 
 
+def require_known_before_departure(features: list[str]) -> None:
+    """Raise when a feature column is known only after departure."""
+    late = [c for c in features if c in AFTER_DEPARTURE]
+    if late:
+        raise ValueError(f"features unknown before departure: {', '.join(late)}")
 
 
 def clean_training(flights: DataFrame) -> DataFrame:

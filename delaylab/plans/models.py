@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.operators import linear, metrics, prepare, ridge
+from delaylab.operators import linear, metrics, prepare, ridge, transforms
 from delaylab.operators import features as fx
 from delaylab.operators.weather import EVENT_COLUMNS
 from delaylab.plans import inputs
@@ -103,6 +103,22 @@ def score_submission(spark: SparkSession, data_dir: str, model_path: str | None
     return out
 
 
+def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the final model's features, standardised on train rows, for all cleaned flights, to train other models on."""
+    prepare.require_known_before_departure(FINAL_FEATURES)
+    rows = inputs.cleaned(spark, data_dir).select(
+        "id", "fl_date_crs_dep_time", "fl_date_crs_arr_time", "origin", "dest", "arr_delay", *SCHEDULE_NUMERIC
+    ).persist()
+    fitted = final_pipeline(spark, data_dir).fit(prepare.train_rows(rows))
+    features = prepare.with_split(fitted.transform(rows)).select("id", "split", "arr_delay", *FINAL_FEATURES).persist()
+    scaler = transforms.fit_scaler(features.where("split = 'train'"), FINAL_FEATURES)
+    path = new_run_dir(spark, "model_features")
+    tables.write_table(features.select("id", "split", "arr_delay", *[scaler.column(c).alias(c) for c in FINAL_FEATURES]), path)
+    features.unpersist()
+    rows.unpersist()
+    return spark.read.parquet(path)
+
+
 def route_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past mean delay of each flight's route for the flights to score, over all routes: the baseline to beat."""
     past = inputs.cleaned_train(spark, data_dir).select("origin", "dest", "arr_delay")
@@ -233,8 +249,6 @@ def ridge_schedule_model(spark: SparkSession, data_dir: str, alpha: float = 1.0)
     train = inputs.cleaned_train(spark, data_dir)
     model = linear.train_linear(train, fx.FeaturePipeline([]), cols, "raw", [alpha])
     # Report the line on the z-scored features: the same predictions, intercept shifted.
-    from delaylab.operators import transforms
-
     sc = transforms.fit_scaler(train, cols)
     w = model.fit.weights
     z_w = [float(w[k] * sc.stats[c][1]) for k, c in enumerate(cols)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions import columns as C
@@ -10,6 +10,8 @@ from delaylab.operators import encoders, prepare, reports, weather
 from delaylab.plans import inputs
 from delaylab.sources.schemas import NUMERIC_MEASURES
 
+KM_PER_MILE = 1.609344
+
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max of 14 flight measures."""
@@ -161,18 +163,41 @@ def carrier_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.groupBy("unique_carrier").agg(F.sum("total_gallons").alias("total_gallons"))
 
 
-def carrier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly delay, monthly distance, passengers and fuel per carrier, side by side."""
+def _carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per carrier that flies: monthly delay and distance, mean distance, passengers and fuel."""
     months = inputs.curated(spark, data_dir).filter(F.col("op_unique_carrier").isNotNull()).groupBy(
         F.col("op_unique_carrier").alias("carrier"), F.month("fl_date").alias("month")
-    ).agg(F.avg("arr_delay").alias("delay"), F.sum("distance").alias("distance"))
-    out = months.groupBy("carrier").agg(F.avg("delay").alias("avg_monthly_delay"), F.avg("distance").alias("avg_monthly_distance"))
+    ).agg(F.avg("arr_delay").alias("delay"), F.sum("distance").alias("distance"), F.count("distance").alias("flights"))
+    out = months.groupBy("carrier").agg(
+        F.avg("delay").alias("avg_monthly_delay"), F.avg("distance").alias("avg_monthly_distance"),
+        F.try_divide(F.sum("distance"), F.sum("flights")).alias("mean_distance"),
+    )
     for name, value in (("passengers", "passengers"), ("fuel_consumption", "total_gallons")):
         totals = inputs.raw(spark, data_dir, name).groupBy(F.col("unique_carrier").alias("carrier")).agg(F.sum(value).alias(value))
         out = out.join(totals, "carrier", "left")
     return out
 
 
+def carrier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delay, monthly distance, passengers and fuel per carrier, side by side."""
+    return _carriers(spark, data_dir).drop("mean_distance")
+
+
+def fuel_per_passenger_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel per passenger and kilometre of each carrier, and its correlation with the carriers' delay."""
+    rows = _carriers(spark, data_dir).select(
+        "carrier", "avg_monthly_delay", F.col("passengers").cast("double").alias("passengers"),
+        F.col("total_gallons").cast("double").alias("total_gallons"), (F.col("mean_distance") * KM_PER_MILE).alias("mean_distance_km"),
+    ).withColumn("gallons_per_passenger_km", F.try_divide("total_gallons", F.col("passengers") * F.col("mean_distance_km")))
+    # The window holds one row per carrier.
+    carriers = Window.partitionBy(F.lit(0))
+    both = F.col("avg_monthly_delay").isNotNull() & F.col("gallons_per_passenger_km").isNotNull()
+    delay, fuel = F.when(both, F.col("avg_monthly_delay")), F.when(both, F.col("gallons_per_passenger_km"))
+    varies = (F.min(delay).over(carriers) < F.max(delay).over(carriers)) & (F.min(fuel).over(carriers) < F.max(fuel).over(carriers))
+    spread = F.stddev_pop(delay).over(carriers) * F.stddev_pop(fuel).over(carriers)
+    return rows.withColumn("delay_correlation", F.when(varies, F.try_divide(F.covar_pop(delay, fuel).over(carriers), spread)))
+
+
 def delay_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay and taxi-out time by scheduled hour of departure, and by the route's mean delay in whole minutes."""
     cleaned = inputs.cleaned(spark, data_dir).select("id", "origin", "dest", "crs_dep_time", "arr_delay", "taxi_out")
