@@ -43,13 +43,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
+def _ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts hold about a megabyte each, or one text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // _PIECE
+    at = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    yield from zip(at[:-1].tolist(), at[1:].tolist())
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts hold about a megabyte each, or one text."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // _PIECE
-        at = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-        for a, b in zip(at[:-1], at[1:]):
+        for a, b in _ranges(batch.column(column)):
             yield batch.slice(a, b - a)
 
 
@@ -114,9 +119,10 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text."""
-    hashes, at = shingle_hashes(texts, words)
     sets = []
-    for a, b in zip(at[:-1], at[1:]):
-        one = np.sort(hashes[a:b])
-        sets.append(one[np.append(True, one[1:] != one[:-1])] if b > a else one)
+    for first, last in _ranges(texts):
+        hashes, at = shingle_hashes(texts.slice(first, last - first), words)
+        for a, b in zip(at[:-1], at[1:]):
+            one = np.sort(hashes[a:b])
+            sets.append(one[np.append(True, one[1:] != one[:-1])] if b > a else one)
     return sets

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.llm.components import connected_components
-from delaylab.llm.hashing import mix, shingle_sets
+from delaylab.llm.hashing import mix, shingle_sets, slices
 from delaylab.llm.tables import materialize, shared_keys
 from delaylab.operators.sizing import broadcast_if_small
 
@@ -124,7 +124,7 @@ def _shingle_rows(documents: DataFrame, words: int) -> DataFrame:
     """(shingle, class, n): all shingles of every set. Expects text and class."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             rows, sets = _known_sets(batch, words)
             size = np.array([len(s) for s in sets], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -206,7 +206,7 @@ def _links(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links between the classes of each area. Expects id, text, class, area, tiles."""
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             rows, sets = _known_sets(batch, words)
             kept = batch.select(["class", "area", "tiles"]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
