@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,8 @@ from delaylab.sources import tables
 
 CATEGORIES = ["op_unique_carrier", "origin", "dest", "month", "hour"]
 NUMBERS = ["distance", "crs_elapsed_time"] + EVENT_COLUMNS
-PENALTIES = [0.01, 0.1, 1.0]
+# Strong enough that hundreds of rare airports don't overfit.
+PENALTY = 0.1
 # In the order that decides ties.
 CAUSES = ["carrier", "weather", "nas", "security", "late_aircraft"]
 # Share of each probability that is spread evenly, so that none is 0 or 1.
@@ -44,22 +44,13 @@ def _features(spark: SparkSession, data_dir: str, flights: DataFrame, label: Col
 
 
 def _fit(train: DataFrame) -> PipelineModel:
-    """The regression with the penalty that has the least log loss over the folds."""
     codes, flags = [f"{c}_code" for c in CATEGORIES], [f"{c}_flags" for c in CATEGORIES]
-    encoding = Pipeline(stages=[
+    return Pipeline(stages=[
         StringIndexer(inputCols=CATEGORIES, outputCols=codes, handleInvalid="keep"),
         OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMBERS, "no_duration", *flags], outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=PENALTY),
     ]).fit(train)
-    rows = encoding.transform(train).select("label", "features", prepare.fold_of("id").alias("fold")).persist()
-    regression = LogisticRegression(family="multinomial")
-    search = CrossValidator(
-        estimator=regression, estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build(),
-        evaluator=MulticlassClassificationEvaluator(metricName="logLoss"), numFolds=prepare.N_FOLDS, foldCol="fold", parallelism=len(PENALTIES),
-    )
-    best = search.fit(rows).bestModel
-    rows.unpersist()
-    return PipelineModel([*encoding.stages, best])
 
 
 def _probabilities(spark: SparkSession, rows: DataFrame, classes: int, path: str) -> DataFrame:
