@@ -1,158 +1,123 @@
 """Cross-entropy difference: how much more a text reads like a target corpus than like all text.
 
-Two bigram models, one of the target documents and one of all documents, share
-one vocabulary and one set of bigrams, so that they differ only in their counts.
-A document's score is the mean over its words of the loss under the target
-model minus the loss under the background model: low scores read like the target.
+Two bigram models, one of the target documents and one of all documents, differ
+only in their counts. A document's score is the mean over its words of the loss
+under the target model minus the loss under the background model: low scores
+read like the target.
 
-Counts come from every document. The model itself is bounded: up to VOCABULARY
-words and BIGRAMS pairs of them, the most frequent ones, are kept apart.
+Every word and every pair of neighbouring words counts, however rare. The counts
+are tables, and documents meet them in joins, so no machine holds a whole model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.hashing import slices, word_hashes
+from delaylab.llm.hashing import mix, slices, word_hashes
 from delaylab.llm.tables import materialize
 
-VOCABULARY = 8192
-BIGRAMS = 1 << 18
+MODELS = ("target", "background")
 _DISCOUNT = 0.75
 
 
-def _count(documents: DataFrame, keys: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """(key, background, target): how often each key occurs in all and in the target documents.
+def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every word: the word before it, itself, its text, and whether it begins the text."""
+    words, at = word_hashes(texts)
+    begins = np.zeros(len(words), dtype=bool)
+    begins[at[:-1][np.diff(at) > 0]] = True
+    before = np.where(begins, np.uint64(0), np.roll(words, 1))
+    return before, words, np.repeat(np.arange(len(texts)), np.diff(at)), begins
 
-    ``keys`` gives the keys of a column of texts and the text that each is from.
-    """
+
+def _count_pairs(documents: DataFrame) -> DataFrame:
+    """(first, second, background, target): how often each pair occurs; ``first`` is null where a text begins."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, owner = keys(batch.column(0))
-            in_target = np.asarray(batch.column(1).to_pylist(), dtype=bool)[owner] if len(owner) else np.zeros(0, bool)
-            values, place = np.unique(found, return_inverse=True)
+        for batch in slices(batches, 0):
+            first, second, owner, begins = _pairs(batch.column(0))
+            in_target = np.asarray(batch.column(1).to_pylist(), dtype=bool)[owner]
+            _, one, place = np.unique(mix(first * np.uint64(3) + second), return_index=True, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(values.view(np.int64)), pa.array(np.bincount(place, minlength=len(values)).astype(np.int64)),
-                    pa.array(np.bincount(place, weights=in_target, minlength=len(values)).astype(np.int64)),
+                    pa.array(first[one].view(np.int64), mask=begins[one]), pa.array(second[one].view(np.int64)),
+                    pa.array(np.bincount(place, minlength=len(one)).astype(np.int64)),
+                    pa.array(np.bincount(place, weights=in_target, minlength=len(one)).astype(np.int64)),
                 ],
-                ["key", "background", "target"],
+                ["first", "second", "background", "target"],
             )
 
-    counted = documents.mapInArrow(count, "key long, background long, target long")
-    return counted.groupBy("key").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    counted = documents.mapInArrow(count, "first long, second long, background long, target long")
+    return counted.groupBy("first", "second").agg(*[F.sum(m).alias(m) for m in MODELS])
+
 
+def _discounted(count: str) -> Column:
+    return F.greatest(F.col(count) - F.lit(_DISCOUNT), F.lit(0.0))
 
-def _most_frequent(counted: DataFrame, most: int) -> pd.DataFrame:
-    """The keys with the largest background counts, at most ``most``, by key.
 
-    Keys are taken by size class, from the most frequent class down to the last
-    that fits whole, so that the driver receives no more than it keeps.
+@dataclass
+class LossDifference:
+    """Both models, with absolute discounting of pairs and back-off to single words.
+
+    ``words`` has for each model a word's probability (``_single``), the weight of
+    its uses before other words (``_uses``) and the share of these left to unseen
+    pairs (``_left``). ``pairs`` has the counts of pairs, and ``unseen`` the
+    probability of a word that never occurred.
     """
-    size_class = F.floor(16 * F.log2("background"))
-    least, held = None, 0
-    for row in counted.groupBy(size_class.alias("size")).count().orderBy(F.desc("size")).collect():
-        held += row["count"]
-        if held > most:
-            break
-        least = row["size"]
-    chosen = counted.where(size_class >= least if least is not None else F.lit(False))
-    return chosen.toArrow().to_pandas().sort_values("key")
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, at = word_hashes(texts)
-    return hashes, np.repeat(np.arange(len(texts)), np.diff(at))
-
-
-def _numbers(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word's place in the sorted vocabulary, len(vocabulary) for words outside it."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == hashes, at, len(vocabulary))
-
-
-def _pairs(numbers: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the pairs of neighbouring vocabulary words, and the place of each pair's second word."""
-    known = (numbers[1:] < size) & (numbers[:-1] < size) & (owner[1:] == owner[:-1])
-    second = np.flatnonzero(known) + 1
-    return numbers[second - 1] * size + numbers[second], second
-
-
-class BigramModel:
-    """Log probabilities of words after words, with absolute discounting and back-off to single words."""
-
-    def __init__(self, words: np.ndarray, others: int, pairs: np.ndarray, codes: np.ndarray):
-        """Counts of the vocabulary, of all other words, and of the pairs ``codes``."""
-        size = len(words)
-        single = np.append(words, others) + 1.0
-        self.single = np.log(single / single.sum())
-        before = codes // max(size, 1)
-        taken = np.maximum(pairs - _DISCOUNT, 0)
-        # Kept pairs may outnumber a word's counted uses by rounding only; some mass always stays for the rest.
-        total = np.maximum(words[before], 1.0) + 1.0
-        share = taken / total
-        left = 1.0 - np.bincount(before, weights=share, minlength=size)
-        self.left = np.append(np.log(np.maximum(left, 1e-9)), 0.0)
-        self.pair = np.log(share + np.exp(self.left[before] + self.single[codes % max(size, 1)]))
 
+    words: DataFrame
+    pairs: DataFrame
+    unseen: dict[str, float]
 
-class LossDifference:
-    """The two models and what they share."""
-
-    def __init__(self, vocabulary: np.ndarray, codes: np.ndarray, target: BigramModel, background: BigramModel):
-        self.vocabulary, self.codes, self.models = vocabulary, codes, (target, background)
-
-    def losses(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Words of each text, and its mean loss per word under the target and the background model."""
-        hashes, owner = _words(texts)
-        numbers, size = _numbers(hashes, self.vocabulary), len(self.vocabulary)
-        count = np.bincount(owner, minlength=len(texts))
-        pairs, second = _pairs(numbers, owner, size)
-        at = np.minimum(np.searchsorted(self.codes, pairs), max(len(self.codes) - 1, 0))
-        kept = self.codes[at] == pairs if len(self.codes) else np.zeros(len(pairs), bool)
-        follows = np.append(False, owner[1:] == owner[:-1])[: len(numbers)]
-        before = np.where(follows, np.append(size, numbers[:-1])[: len(numbers)], size)
-        losses = []
-        for model in self.models:
-            log_p = model.left[before] + model.single[numbers]
-            log_p[second[kept]] = model.pair[at[kept]]
-            losses.append(np.bincount(owner, weights=-log_p, minlength=len(texts)) / np.maximum(count, 1))
-        return count, *losses
+    def pair_losses(self) -> DataFrame:
+        """(first, second, target_loss, background_loss) of every counted pair."""
+        before = self.words.select(F.col("word").alias("first"), *[f"{m}_{x}" for m in MODELS for x in ("uses", "left")])
+        after = self.words.select(F.col("word").alias("second"), *[f"{m}_single" for m in MODELS])
+        return self.pairs.where("first is not null").join(before, "first").join(after, "second").select(
+            "first", "second",
+            *[(-F.log(_discounted(m) / F.col(f"{m}_uses") + F.col(f"{m}_left") * F.col(f"{m}_single"))).alias(f"{m}_loss") for m in MODELS],
+        )
 
 
 def fit_loss_difference(documents: DataFrame, *, text_column: str = "text", target_column: str) -> LossDifference:
     """Count both models; ``target_column`` is true for target documents, and null counts as false."""
     rows = documents.select(F.col(text_column).cast("string"), F.coalesce(F.col(target_column).cast("boolean"), F.lit(False)))
-    spark = documents.sparkSession
-    words = materialize(_count(rows, _words), "word-counts")
-    total = words.agg(F.sum("background"), F.sum("target")).first()
-    frequent = _most_frequent(words, VOCABULARY)
-    frequent["key"] = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    frequent = frequent.sort_values("key")
-    vocabulary = frequent["key"].to_numpy(np.uint64)
-    sent = spark.sparkContext.broadcast(vocabulary)
-
-    def pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, owner = _words(texts)
-        codes, second = _pairs(_numbers(hashes, sent.value), owner, len(sent.value))
-        return codes, owner[second]
-
-    bigrams = _most_frequent(materialize(_count(rows, pairs), "word-pair-counts"), BIGRAMS)
-    codes = bigrams["key"].to_numpy(np.int64)
-    models = [
-        BigramModel(frequent[c].to_numpy(float), (all_words or 0) - frequent[c].sum(), bigrams[c].to_numpy(float), codes)
-        for c, all_words in (("target", total[1]), ("background", total[0]))
-    ]
-    return LossDifference(vocabulary, codes, *models)
+    pairs = materialize(_count_pairs(rows), "word-pair-counts")
+    # Every word is the second of one pair, or begins its text.
+    counts = pairs.groupBy(F.col("second").alias("word")).agg(*[F.sum(m).alias(m) for m in MODELS])
+    taken = pairs.where("first is not null").groupBy(F.col("first").alias("word")).agg(*[F.sum(_discounted(m)).alias(f"{m}_taken") for m in MODELS])
+    words = materialize(counts.join(taken, "word", "left"), "word-counts")
+    total = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS]).first()
+    unseen = {m: 1.0 / (total[m] + total["words"] + 1.0) for m in MODELS}
+    columns = []
+    for m in MODELS:
+        uses = F.greatest(F.col(m), F.lit(1)) + F.lit(1.0)
+        left = F.greatest(1.0 - F.coalesce(F.col(f"{m}_taken"), F.lit(0.0)) / uses, F.lit(1e-9))
+        columns += [((F.col(m) + 1.0) * unseen[m]).alias(f"{m}_single"), uses.alias(f"{m}_uses"), left.alias(f"{m}_left")]
+    return LossDifference(words.select("word", *columns), pairs, unseen)
+
+
+def _text_pairs(texts: DataFrame) -> DataFrame:
+    """(key, first, second, n) for every text's different pairs, from rows of key and text."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            first, second, owner, begins = _pairs(batch.column(1))
+            _, one, n = np.unique(mix(mix(first * np.uint64(3) + second) + owner.astype(np.uint64)), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(owner[one])), pa.array(first[one].view(np.int64), mask=begins[one]),
+                    pa.array(second[one].view(np.int64)), pa.array(n.astype(np.int64)),
+                ],
+                ["key", "first", "second", "n"],
+            )
+
+    return texts.mapInArrow(find, "key long, first long, second long, n long")
 
 
 def score_documents(documents: DataFrame, model: LossDifference, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -161,17 +126,33 @@ def score_documents(documents: DataFrame, model: LossDifference, *, id_column: s
     Losses are in nats per word. Null and empty texts and texts of white space
     have no words and null losses. Repeated rows get a result each. Other columns are ignored.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string"))
-    kind = dict(rows.dtypes)["id"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            count, target, background = model.losses(batch.column(1))
-            none = count == 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(count.astype(np.int64)), *[pa.array(x, mask=none) for x in (target, background, target - background)]],
-                ["id", "n_words", "target_loss", "background_loss", "loss_difference"],
-            )
-
-    scored = rows.mapInArrow(score, f"id {kind}, n_words long, target_loss double, background_loss double, loss_difference double")
-    return scored.withColumnRenamed("id", id_column)
+    text = F.col(text_column).cast("string")
+    # Equal rows share a key: their words add up, and their mean loss is that of each.
+    keyed = documents.select(F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), text).alias("key"), text.alias("text"))
+    losses = [f"{m}_loss" for m in MODELS]
+    met = _text_pairs(keyed.select("key", "text")).join(model.pair_losses(), ["first", "second"], "left")
+    unmet = F.col("target_loss").isNull()
+    summed = materialize(
+        met.groupBy("key", F.when(unmet, F.col("first")).alias("first"), F.when(unmet, F.col("second")).alias("second")).agg(
+            F.sum("n").alias("n"), F.sum(F.when(F.col("first").isNull(), F.col("n")).otherwise(0)).alias("rows"),
+            *[F.sum(F.col(x) * F.col("n")).alias(x) for x in losses],
+        ),
+        "text-losses",
+    )
+    # Words that begin a text or form a pair never counted back off to the single word.
+    backed_off = summed.where("second is not null")
+    single = backed_off.select("key", F.col("second").alias("word"), "n", F.lit(True).alias("is_second"))
+    left = backed_off.where("first is not null").select("key", F.col("first").alias("word"), "n", F.lit(False).alias("is_second"))
+    more = single.union(left).join(model.words, "word", "left").select(
+        "key", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("rows"),
+        *[
+            (-F.col("n") * F.log(F.when(F.col("is_second"), F.coalesce(f"{m}_single", F.lit(model.unseen[m]))).otherwise(F.coalesce(f"{m}_left", F.lit(1.0))))).alias(f"{m}_loss")
+            for m in MODELS
+        ],
+    )
+    by_text = summed.select("key", "n", "rows", *losses).union(more).groupBy("key").agg(*[F.sum(x).alias(x) for x in ("n", "rows", *losses)])
+    means = by_text.select("key", (F.col("n") / F.col("rows")).cast("long").alias("n_words"), *[(F.col(x) / F.col("n")).alias(x) for x in losses])
+    return keyed.select("id", "key").join(means, "key", "left").select(
+        F.col("id").alias(id_column), F.coalesce("n_words", F.lit(0).cast("long")).alias("n_words"), *losses,
+        (F.col("target_loss") - F.col("background_loss")).alias("loss_difference"),
+    )
