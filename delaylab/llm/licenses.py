@@ -5,7 +5,8 @@ the licence families from each other and from an unknown class. It is trained on
 variations of known notices, and on paragraphs of the documents themselves for
 the unknown class. Part of both is held out to calibrate how sure the classifier
 must be. A paragraph counts only if it also shares enough words, in order, with
-a template of the predicted family.
+a template of the predicted family. Notices are often wrapped over several lines,
+so lines are tried alone and joined with those that follow up to a blank line.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ FALSE_ALARMS = 0.001
 # Usual wording of the notices of each licence family.
 TEMPLATES = {
     "MIT": (
+        "MIT License",
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
@@ -87,16 +89,22 @@ NEAR_MISSES = (
 )
 
 
-def _slots(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words and word pairs of each paragraph in order; paragraph i has those up to ``at[i + 1]``."""
     plain = pc.replace_substring_regex(paragraphs.cast(pa.large_string()), r"[^\pL\pN]+", " ")
     hashes, at = word_hashes(plain)
     words = np.diff(at)
     last = at[1:][words > 0] - 1
     pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
-    slots = np.stack([hashes, np.append(pairs, hashes[:0] if not len(hashes) else hashes[-1:])], axis=1)
-    slots[last, 1] = slots[last, 0]  # a paragraph's last word has no pair and counts twice
-    return (slots % np.uint64(SLOTS)).astype(np.int64), at
+    terms = np.stack([hashes, np.append(pairs, hashes[:0] if not len(hashes) else hashes[-1:])], axis=1)
+    terms[last, 1] = terms[last, 0]  # a paragraph's last word has no pair and counts twice
+    return terms, at
+
+
+def _slots(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same with each word and pair as its slot in the classifier's weights."""
+    terms, at = _terms(paragraphs)
+    return (terms % np.uint64(SLOTS)).astype(np.int64), at
 
 
 @dataclass
@@ -107,18 +115,26 @@ class LicenseModel:
     intercepts: np.ndarray
     least: float
 
+    def sums(self, slots: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The summed weights of every paragraph that has words."""
+        return np.add.reduceat(self.weights[slots].sum(axis=1), at[:-1][np.diff(at) > 0], axis=0)
+
+    def of_sums(self, sums: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The probability of every class, from summed weights and numbers of words."""
+        raw = sums / np.sqrt(2 * words)[:, None] + self.intercepts
+        raw = np.exp(raw - raw.max(axis=1, keepdims=True))
+        return raw / raw.sum(axis=1, keepdims=True)
+
     def probabilities(self, slots: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The probability of every class for every paragraph that has words."""
         words = np.diff(at)
-        sums = np.add.reduceat(self.weights[slots].sum(axis=1), at[:-1][words > 0], axis=0)
-        raw = sums / np.sqrt(2 * words[words > 0])[:, None] + self.intercepts
-        raw = np.exp(raw - raw.max(axis=1, keepdims=True))
-        return raw / raw.sum(axis=1, keepdims=True)
+        return self.of_sums(self.sums(slots, at), words[words > 0])
 
 
-def shared_with_template(slots: np.ndarray, family: str) -> float:
+def shared_with_template(terms: np.ndarray, family: str) -> float:
     """The largest share of a template's word pairs that a paragraph has too."""
-    return max(len(pairs & set(slots[:, 1].tolist())) / len(pairs) for pairs in _template_pairs(family))
+    held = set(terms[:, 1].tolist())
+    return max(len(pairs & held) / len(pairs) for pairs in _template_pairs(family))
 
 
 _PAIRS: dict[str, list[set[int]]] = {}
@@ -126,11 +142,19 @@ _PAIRS: dict[str, list[set[int]]] = {}
 
 def _template_pairs(family: str) -> list[set[int]]:
     if family not in _PAIRS:
-        slots, at = _slots(pa.array(TEMPLATES[family]))
-        _PAIRS[family] = [set(slots[a:b, 1].tolist()) for a, b in zip(at[:-1], at[1:])]
+        terms, at = _terms(pa.array(TEMPLATES[family]))
+        _PAIRS[family] = [set(terms[a:b, 1].tolist()) for a, b in zip(at[:-1], at[1:])]
     return _PAIRS[family]
 
 
+def _without_quotes(paragraphs: list[str]) -> list[str]:
+    """Those that do not take a third of their word pairs from templates, as single lines of a wrapped notice do."""
+    known = np.fromiter(set().union(*[pairs for family in FAMILIES for pairs in _template_pairs(family)]), np.uint64)
+    terms, at = _terms(pa.array(paragraphs, pa.string()))
+    taken = np.concatenate([[0], np.cumsum(np.isin(terms[:, 1], known))]) if len(terms) else np.zeros(1, np.int64)
+    return [p for p, n, words in zip(paragraphs, taken[at[1:]] - taken[at[:-1]], np.diff(at)) if 3 * n <= words]
+
+
 def _varied(text: str, other: list[str], chance: random.Random) -> str:
     """A notice as it may occur: with words before or after it, some lost, other case."""
     words = [w for w in text.split() if chance.random() > 0.04]
@@ -147,6 +171,7 @@ def fit_license_model(documents: DataFrame, *, id_column: str = "doc_id", text_c
     sample = rows.orderBy(F.xxhash64("id"), "text").limit(SAMPLE_DOCUMENTS)
     paragraphs = [r[0] for r in sample.select(F.explode(F.split("text", "\n"))).limit(SAMPLE_PARAGRAPHS).collect() if r[0].strip()]
     plain = [p for p in paragraphs if not any(word in p.lower() for word in ("licen", "copyright", "rights reserved"))]
+    plain = _without_quotes(plain)
     labelled = [(_varied(t, plain, chance), i) for i, f in enumerate(FAMILIES) for t in TEMPLATES[f] for _ in range(VARIATIONS)]
     labelled += [(p, _UNKNOWN) for p in plain] + [(_varied(p, plain, chance), _UNKNOWN) for p in NEAR_MISSES for _ in range(VARIATIONS)]
     chance.shuffle(labelled)
@@ -168,11 +193,54 @@ def fit_license_model(documents: DataFrame, *, id_column: str = "doc_id", text_c
     return model
 
 
+# Lines are joined until they hold so many words: the longest template fits, wherever in the first line it begins.
+_REACH = 2 * max(len(t.split()) for templates in TEMPLATES.values() for t in templates)
+
+
+def _likely_notices(model: LicenseModel, lines: pa.Array, owner: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """(first line, line after the last, class, probability) of runs of lines that the classifier takes for a notice.
+
+    A run stays within one text, given by ``owner``, and ends before a line without words.
+    """
+    slots, at = _slots(lines)
+    if not len(slots):
+        return
+    words = np.diff(at)
+    first = np.flatnonzero(words)
+    of_line = np.zeros((len(words), len(model.intercepts)))
+    of_line[first] = model.sums(slots, at)
+    sums, held, end = of_line[first], words[first], first + 1
+    while len(first):
+        chances = model.of_sums(sums, held)
+        best = chances.argmax(axis=1)
+        for k in np.flatnonzero((best != _UNKNOWN) & (chances.max(axis=1) >= model.least)):
+            yield int(first[k]), int(end[k]), int(best[k]), float(chances[k, best[k]])
+        following = np.minimum(end, len(words) - 1)
+        on = (end < len(words)) & (held < _REACH) & (words[following] > 0) & (owner[following] == owner[first])
+        first, following = first[on], following[on]
+        sums, held, end = sums[on] + of_line[following], held[on] + words[following], following + 1
+
+
+def _notices(model: LicenseModel, lines: pa.Array, owner: np.ndarray) -> list[tuple[int, str, float, float]]:
+    """(first line, family, probability, shared) of every notice; of runs that overlap, the one closest to a template."""
+    likely = list(_likely_notices(model, lines, owner))
+    terms, at = _terms(pa.array([" ".join(lines[a:b].to_pylist()) for a, b, _, _ in likely], pa.string()))
+    shared = [shared_with_template(terms[at[i] : at[i + 1]], FAMILIES[run[2]]) for i, run in enumerate(likely)]
+    found, taken = [], set()
+    for i in sorted(range(len(likely)), key=lambda i: (-shared[i], likely[i][1] - likely[i][0], -likely[i][3], likely[i][0])):
+        begin, end, family, chance = likely[i]
+        if shared[i] >= LEAST_SHARED and taken.isdisjoint(range(begin, end)):
+            taken.update(range(begin, end))
+            found.append((begin, FAMILIES[family], chance, shared[i]))
+    return sorted(found)
+
+
 def license_notices(documents: DataFrame, model: LicenseModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, paragraph, family, probability, shared) for every paragraph that is a licence notice.
+    """(id, paragraph, family, probability, shared) for every licence notice.
 
-    Paragraphs are the lines of a text, counted from 0. ``shared`` is the share of
-    the closest template's word pairs. Null and empty texts have no notices;
+    ``paragraph`` is the line on which the notice begins, counted from 0; it may
+    be wrapped over more lines. ``shared`` is the share of the closest template's
+    word pairs. Null and empty texts have no notices;
     repeated rows are reported as often as they occur. Other columns are ignored.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")))
@@ -182,18 +250,7 @@ def license_notices(documents: DataFrame, model: LicenseModel, *, id_column: str
         for batch in slices(batches, 1):
             lines = pc.split_pattern(batch.column(1), "\n")
             first = np.concatenate([[0], np.cumsum(pc.list_value_length(lines).to_numpy(zero_copy_only=False))])
-            slots, at = _slots(pc.list_flatten(lines))
-            if not len(slots):
-                continue
-            with_words = np.flatnonzero(np.diff(at) > 0)
-            chances = model.probabilities(slots, at)
-            best = chances.argmax(axis=1)
-            found = []
-            for k in np.flatnonzero((best != _UNKNOWN) & (chances.max(axis=1) >= model.least)):
-                line, family = with_words[k], FAMILIES[best[k]]
-                shared = shared_with_template(slots[at[line] : at[line + 1]], family)
-                if shared >= LEAST_SHARED:
-                    found.append((line, family, float(chances[k, best[k]]), shared))
+            found = _notices(model, pc.list_flatten(lines), np.repeat(np.arange(len(lines)), np.diff(first)))
             line, family, chance, shared = zip(*found) if found else ((), (), (), ())
             line = np.array(line, dtype=np.int64)
             owner = np.searchsorted(first, line, side="right") - 1
