@@ -4,6 +4,7 @@ An item may differ from its copy by a number of edits. Cut into one piece more
 than that number, at least one piece must survive unchanged (the pigeonhole
 principle), so a document is scanned once for all pieces of all items, and only
 around piece hits is the edit distance computed, with Myers' bit-parallel method.
+Short items must occur unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 EDIT_SHARE = 0.05
-LEAST_CHARACTERS = 40
+# Items with fewer characters may not be edited.
+LEAST_EDITED = 40
 # Items that one scan of the documents looks for at most.
 ITEMS_PER_SCAN = 20_000
 
@@ -29,7 +31,12 @@ def normalise(text: str) -> str:
 
 
 def edit_budget(length: int) -> int:
-    return int(EDIT_SHARE * length)
+    return int(EDIT_SHARE * length) if length >= LEAST_EDITED else 0
+
+
+def is_whole(text: str, begin: int, end: int) -> bool:
+    """Whether the part of ``text`` neither begins nor ends within a word."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (begin, end))
 
 
 def pieces_of(item: str) -> list[tuple[int, str]]:
@@ -92,6 +99,11 @@ class ItemFinder:
             name, item = self._items[i]
             budget, best = edit_budget(len(item)), None
             for start in sorted(starts):
+                if len(item) < LEAST_EDITED:
+                    if is_whole(text, start, start + len(item)):
+                        best = 0, start + len(item)
+                        break
+                    continue
                 low = max(0, start - budget)
                 distance, end = best_match(item, text[low : max(0, start + len(item) + budget)])
                 if distance <= budget and (best is None or distance < best[0]):
@@ -116,30 +128,32 @@ def with_benchmark_matches(
     An entry has the item's id, the edit distance of its best match, and the
     match's first word and length in words. Case and the kind of white space do
     not count; up to EDIT_SHARE of an item's characters may be edited. Items
-    under LEAST_CHARACTERS (null and empty ones too) are too common to prove a
-    leak and are left out. Repeated items are reported as often as they occur.
+    under LEAST_EDITED characters are found only unchanged and as whole words;
+    the shortest may occur by chance, which their length in words helps to judge.
+    Null and empty items are left out. Repeated items are reported as often as they occur.
     A null or empty text contains nothing. The items are looked for in groups of
     about ITEMS_PER_SCAN, so a benchmark of any size fits the workers' memory. An
     existing column named ``column`` is replaced.
     """
     spark = documents.sparkSession
-    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).cast("string").alias("text")).where(
-        F.length("text") >= LEAST_CHARACTERS
-    )
+    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).cast("string").alias("text")).where("text is not null")
     groups = -(-items.count() // ITEMS_PER_SCAN)
     kind = dict(items.dtypes)["item_id"]
     result = F.array().cast(_MATCHES.format(kind=kind))
     for group in range(groups):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").collect()
-        texts = [(r.item_id, text) for r in chosen if len(text := normalise(r.text)) >= LEAST_CHARACTERS]
+        texts = [(r.item_id, text) for r in chosen if (text := normalise(r.text))]
         result = F.concat(result, _finder(spark, texts, items.schema["item_id"].dataType)(F.col(text_column).cast("string")))
     return documents.withColumn(column, result)
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, **columns: str) -> DataFrame:
-    """``documents`` without those that contain an item of ``benchmark``; takes the options of with_benchmark_matches."""
+def without_leaks(documents: DataFrame, benchmark: DataFrame, *, least_words: int = 1, **columns: str) -> DataFrame:
+    """``documents`` without those that contain an item of ``benchmark``; takes the options of with_benchmark_matches.
+
+    Items of fewer than ``least_words`` words drop no document.
+    """
     column = columns.setdefault("column", "_benchmark_matches")
-    return with_benchmark_matches(documents, benchmark, **columns).where(F.size(column) == 0).select(*documents.columns)
+    return with_benchmark_matches(documents, benchmark, **columns).where(~F.exists(column, lambda m: m.n_words >= least_words)).select(*documents.columns)
 
 
 def _finder(spark: SparkSession, items: list[tuple], id_type: DataType):
