@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.operators.persist import load_params, load_table, save_params, save_table
@@ -35,12 +35,28 @@ def _stat_aggs(label: str) -> list:
     ]
 
 
-def _long_keys(df: DataFrame, keys: list[str], label: str) -> DataFrame:
-    """(key_name, key_value, label) with one row per row and key; key values as text."""
-    pairs = F.array(
-        *[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("key_value")) for k in keys]
-    )
-    return df.select(F.explode(pairs).alias("_k"), F.col(label)).select("_k.*", label)
+def _value_counts(df: DataFrame, keys: list[str], label: str, *by: Column) -> DataFrame:
+    """How often each label ``y`` occurs with each value of each key: (key_name, key_value, by, y, n).
+
+    Counts are combined before the shuffle, and all statistics of a key follow from them,
+    so a row is never copied for each key beyond the task that reads it.
+    """
+    pairs = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("key_value")) for k in keys])
+    rows = df.select(F.explode(pairs).alias("_k"), F.col(label).cast("double").alias("y"), *by).where(F.col("_k.key_value").isNotNull() & F.col("y").isNotNull())
+    return rows.groupBy("_k.key_name", "_k.key_value", *rows.columns[1:]).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _counted_stats(center: float) -> list[Column]:
+    """Statistics of values ``y`` that occur ``n`` times. Squares are taken around ``center``, to lose no digits."""
+    n, away = F.sum("n"), F.col("y") - center
+    spread = F.sum(F.col("n") * away * away) - F.pow(F.sum(F.col("n") * away), 2) / n
+    return [
+        (F.sum(F.col("n") * F.col("y")) / n).alias("mean"),
+        F.percentile("y", F.lit(0.5), F.col("n")).alias("median"),
+        F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n - 1))).alias("std"),
+        F.min("y").alias("min"),
+        F.max("y").alias("max"),
+    ]
 
 
 @dataclass
@@ -49,31 +65,38 @@ class GroupStatsModel:
     label: str
     lookup: DataFrame  # key_name, key_value, mean, median, std, min, max
     fallbacks: dict  # key -> {stat: value}
+    fold: Column | None = None
+    held_out: DataFrame | None = None  # the lookup for each fold, from the rows of the others
 
     def column_names(self) -> list[str]:
         return [f"{k}_delay_{s}" for k in self.keys for s in STATS]
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Append ``{key}_delay_{stat}`` for every key; no value is NULL."""
-        sizes = {r["key_name"]: r["count"] for r in self.lookup.groupBy("key_name").count().collect()}
+    def _attach(self, df: DataFrame, lookup: DataFrame, by: list[str]) -> DataFrame:
+        sizes = {r["key_name"]: r["count"] for r in lookup.groupBy("key_name").count().collect()}
         out = df
         for k in self.keys:
-            lk = self.lookup.filter(F.col("key_name") == k).select(
-                F.col("key_value").alias(f"_kv_{k}"),
-                *[F.col(s).alias(f"_{k}_{s}") for s in STATS],
+            lk = lookup.filter(F.col("key_name") == k).select(
+                F.col("key_value").alias(f"_kv_{k}"), *by, *[F.col(s).alias(f"_{k}_{s}") for s in STATS]
             )
             lk = F.broadcast(lk) if sizes.get(k, 0) <= DEFAULT_BROADCAST_ROWS else lk
-            out = out.join(lk, F.col(k).cast("string") == F.col(f"_kv_{k}"), "left")
+            out = out.withColumn(f"_kv_{k}", F.col(k).cast("string")).join(lk, [f"_kv_{k}", *by], "left")
             fb = self.fallbacks[k]
             out = out.select(
                 *[c for c in out.columns if not c.startswith(f"_{k}_") and c != f"_kv_{k}"],
-                *[
-                    F.coalesce(F.col(f"_{k}_{s}"), F.lit(fb[s])).cast("double").alias(f"{k}_delay_{s}")
-                    for s in STATS
-                ],
+                *[F.coalesce(F.col(f"_{k}_{s}"), F.lit(fb[s])).cast("double").alias(f"{k}_delay_{s}") for s in STATS],
             )
         return out
 
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Append ``{key}_delay_{stat}`` for every key; no value is NULL."""
+        return self._attach(df, self.lookup, [])
+
+    def transform_training(self, df: DataFrame) -> DataFrame:
+        """The same columns for training rows, from the rows of other folds only, so that no row sees its own label."""
+        if self.held_out is None:
+            return self.transform(df)
+        return self._attach(df.withColumn("_held", self.fold), self.held_out, ["_held"]).drop("_held")
+
     def save(self, spark: SparkSession, path: str) -> None:
         save_table(self.lookup, f"{path}/lookup")
         save_params(spark, {"keys": self.keys, "label": self.label, "fallbacks": self.fallbacks}, f"{path}/params")
@@ -95,15 +118,23 @@ class GroupStatsEncoder:
 
     keys: list[str]
     label: str = "arr_delay"
+    fold: Column | None = None  # fold number, from 0; also fits statistics that leave out a training row's own fold
+    n_folds: int = 5
 
     def fit(self, train: DataFrame) -> GroupStatsModel:
-        rows = train.filter(F.col(self.label).isNotNull())
-        long = _long_keys(rows, self.keys, self.label).filter(F.col("key_value").isNotNull())
-        lookup = long.groupBy("key_name", "key_value").agg(*_stat_aggs(self.label)).cache()
+        overall = train.agg(F.avg(self.label).alias("mean"), F.median(self.label).alias("median")).first()
+        stats = _counted_stats(overall["median"] or 0.0)
+        by = [] if self.fold is None else [self.fold.alias("_fold")]
+        counts = _value_counts(train, self.keys, self.label, *by)
+        held_out = None
+        if self.fold is not None:
+            counts = counts.cache()
+            others = counts.withColumn("_held", F.explode(F.sequence(F.lit(0), F.lit(self.n_folds - 1)))).where("_held != _fold")
+            held_out = others.groupBy("key_name", "key_value", "_held").agg(*stats).cache()
+        lookup = counts.groupBy("key_name", "key_value").agg(*stats).cache()
         per_key = lookup.groupBy("key_name").agg(
             F.max("std").alias("std"), F.min("min").alias("min"), F.max("max").alias("max")
         ).collect()
-        overall = rows.agg(F.avg(self.label).alias("mean"), F.median(self.label).alias("median")).first()
         fallbacks = {}
         for k in self.keys:
             r = next((x for x in per_key if x["key_name"] == k), None)
@@ -114,7 +145,7 @@ class GroupStatsEncoder:
                 "min": None if r is None else r["min"],
                 "max": None if r is None else r["max"],
             }
-        return GroupStatsModel(list(self.keys), self.label, lookup, fallbacks)
+        return GroupStatsModel(list(self.keys), self.label, lookup, fallbacks, self.fold, held_out)
 
 
 def in_sample_group_stats(df: DataFrame, key: str, label: str = "arr_delay", id_col: str = "id") -> DataFrame:

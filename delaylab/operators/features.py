@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import haul_code, hour_of, route_label
@@ -80,6 +80,12 @@ class FittedPipeline:
             df = s.transform(df)
         return df
 
+    def transform_training(self, df: DataFrame) -> DataFrame:
+        """The features of the rows that the steps were fitted on, without a row's own label where a step can leave it out."""
+        for s in self.steps:
+            df = getattr(s, "transform_training", s.transform)(df)
+        return df
+
 
 @dataclass
 class FeaturePipeline:
@@ -142,5 +148,5 @@ def traffic() -> Fitted:
     return Fitted(encoders.TrafficEncoder())
 
 
-def group_stats(keys: list[str]) -> Fitted:
-    return Fitted(encoders.GroupStatsEncoder(keys))
+def group_stats(keys: list[str], fold: Column | None = None) -> Fitted:
+    return Fitted(encoders.GroupStatsEncoder(keys, fold=fold))

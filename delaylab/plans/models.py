@@ -200,9 +200,9 @@ def all_dummies_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _statistics_pipeline(spark, data_dir, keys=STAT_KEYS) -> fx.FeaturePipeline:
+def _statistics_pipeline(spark, data_dir, keys=STAT_KEYS, fold=None) -> fx.FeaturePipeline:
     return fx.FeaturePipeline(
-        [fx.ScheduleParts(), fx.DailyWeather(inputs.raw(spark, data_dir, "daily_weather")), fx.group_stats(keys)]
+        [fx.ScheduleParts(), fx.DailyWeather(inputs.raw(spark, data_dir, "daily_weather")), fx.group_stats(keys, fold)]
     )
 
 

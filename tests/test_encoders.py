@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from delaylab.operators import encoders, transforms, weather
@@ -18,6 +20,24 @@ def test_group_stats_fallbacks(spark):
     assert got[3] == (20.0, 15.0, 10.0, 0.0, 50.0) == got[4]
 
 
+def test_many_keys_match_plain_statistics(spark):
+    r = np.random.default_rng(1)
+    rows = pd.DataFrame({
+        "id": range(900), "a": r.integers(0, 40, 900).astype(str), "b": r.integers(0, 3, 900), "arr_delay": np.round(r.normal(1e6, 40, 900), 1),
+    })
+    train = spark.createDataFrame(rows)
+    model = encoders.GroupStatsEncoder(["a", "b"], fold=(F.col("id") % 5).cast("int")).fit(train)
+    whole, held_out = (f(train).toPandas().set_index("id") for f in (model.transform, model.transform_training))
+    for key in ("a", "b"):
+        stats = rows.groupby(key)["arr_delay"].agg(["mean", "median", "std", "min", "max"])
+        for i in range(0, 900, 7):
+            others = rows[(rows.id % 5 != i % 5) & (rows[key] == rows[key][i])]["arr_delay"]
+            for stat in encoders.STATS:
+                assert np.isclose(whole[f"{key}_delay_{stat}"][i], stats[stat][rows[key][i]], rtol=1e-12, atol=1e-6)
+                if len(others) > 1:
+                    assert np.isclose(held_out[f"{key}_delay_{stat}"][i], getattr(others, stat)(), rtol=1e-12, atol=1e-6)
+
+
 def test_in_sample_stats_have_null_std_for_one_row_groups(spark):
     df = spark.createDataFrame([(1, "A", 0.0), (2, "A", 10.0), (3, "A", 20.0), (4, "B", 50.0), (5, None, 1.0)], "id int, k string, arr_delay double")
     got = {r.id: r for r in encoders.in_sample_group_stats(df, "k").collect()}
