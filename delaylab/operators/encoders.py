@@ -222,6 +222,16 @@ class RouteMeanEncoder:
 class TrafficModel:
     lookups: dict  # output column -> (key column, DataFrame key, n)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_params(spark, {name: key for name, (key, _) in self.lookups.items()}, f"{path}/params")
+        for name, (_, lookup) in self.lookups.items():
+            save_table(lookup, f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TrafficModel":
+        keys = load_params(spark, f"{path}/params")
+        return cls({name: (key, load_table(spark, f"{path}/{name}")) for name, key in keys.items()})
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = df
         for name, (key, lk) in self.lookups.items():

@@ -2,17 +2,21 @@
 
 A step has ``fit(train) -> fitted`` and the fitted step ``transform(df)``;
 ``FeaturePipeline`` chains them. Stateless steps fit to themselves.
+
+A fitted step saves itself with ``save(spark, path)``. Weather tables are inputs of a
+pipeline, not part of it: they are given anew when it is loaded.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import haul_code, hour_of, route_label
 from delaylab.operators import encoders, transforms, weather
+from delaylab.operators.persist import load_params, save_params
 
 
 @dataclass
@@ -22,6 +26,13 @@ class ScheduleParts:
     def fit(self, train: DataFrame) -> "ScheduleParts":
         return self
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Nothing to save."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ScheduleParts":
+        return cls()
+
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns(
             {
@@ -36,7 +47,7 @@ class ScheduleParts:
 
 @dataclass
 class EventWeather:
-    """The 16 event-weather columns from a localised events table (an input, not fitted)."""
+    """The 16 event-weather columns from a localised events table (an input, not fitted). Rows that have them keep theirs."""
 
     events: DataFrame
     bucket_minutes: int = 360
@@ -45,12 +56,14 @@ class EventWeather:
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
+        if set(weather.EVENT_COLUMNS) <= set(df.columns):
+            return df
         return weather.add_event_weather(df, self.events, self.bucket_minutes)
 
 
 @dataclass
 class DailyWeather:
-    """Conditions and weather class at both ends from the daily table (an input)."""
+    """Conditions and weather class at both ends from the daily table (an input). Rows that have them keep theirs."""
 
     daily: DataFrame
 
@@ -58,6 +71,8 @@ class DailyWeather:
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
+        if set(weather.DAILY_COLUMNS) <= set(df.columns):
+            return df
         return weather.add_daily_weather(df, self.daily)
 
 
@@ -71,10 +86,42 @@ class Fitted:
         return self.encoder.fit(train)
 
 
+_SAVED_STEPS = {
+    "schedule parts": ScheduleParts,
+    "group statistics": encoders.GroupStatsModel,
+    "group means": encoders.RouteMeanModel,
+    "traffic": encoders.TrafficModel,
+    "time polynomials": transforms.TimePolynomialModel,
+}
+_WEATHER_STEPS = {"event weather": EventWeather, "daily weather": DailyWeather}
+
+
 @dataclass
 class FittedPipeline:
     steps: list
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the list of steps, and each fitted step in a folder of its own."""
+        names = {kind: name for name, kind in (_SAVED_STEPS | _WEATHER_STEPS).items()}
+        save_params(spark, {"steps": [names[type(s)] for s in self.steps]}, f"{path}/steps")
+        for i, step in enumerate(self.steps):
+            if type(step) in _SAVED_STEPS.values():
+                step.save(spark, f"{path}/{i}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, *, events: DataFrame | None = None, daily: DataFrame | None = None) -> FittedPipeline:
+        """The saved steps. ``events`` (localised) and ``daily`` are needed by pipelines that look up weather."""
+        tables = {"event weather": events, "daily weather": daily}
+        steps = []
+        for i, name in enumerate(load_params(spark, f"{path}/steps")["steps"]):
+            if name in _SAVED_STEPS:
+                steps.append(_SAVED_STEPS[name].load(spark, f"{path}/{i}"))
+            elif tables[name] is None:
+                raise ValueError(f"this pipeline needs a table of {name}")
+            else:
+                steps.append(_WEATHER_STEPS[name](tables[name]))
+        return cls(steps)
+
     def transform(self, df: DataFrame) -> DataFrame:
         for s in self.steps:
             df = s.transform(df)

@@ -7,7 +7,7 @@ JVM expression on top of the feature columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import clip_at_zero
-from delaylab.operators import encoders, features, ridge, transforms
+from delaylab.operators import encoders, features, metrics, ridge, transforms
 from delaylab.operators.persist import load_params, save_params
 from delaylab.operators.prepare import fold_of
 
@@ -32,6 +32,15 @@ def target_column(kind: str, label: str, yj: transforms.YeoJohnsonModel | None)
     raise ValueError(kind)
 
 
+def _blocks(onehot: encoders.OneHotModel | None) -> list[tuple[str, int]]:
+    """Index column and size of each one-hot block."""
+    return [] if onehot is None else [(f"{c}__index", size) for c, size in zip(onehot.vocab, onehot.block_sizes())]
+
+
+def _block_values(onehot: encoders.OneHotModel | None) -> dict:
+    return {} if onehot is None else {f"{c}__index": (c, values, bool(onehot.other.get(c))) for c, values in onehot.vocab.items()}
+
+
 @dataclass
 class LinearModel:
     pipeline: features.FittedPipeline
@@ -41,7 +50,11 @@ class LinearModel:
     yj: transforms.YeoJohnsonModel | None = None
     onehot: encoders.OneHotModel | None = None
     cv_table: pd.DataFrame | None = None
-    block_values: dict = field(default_factory=dict)
+
+    @property
+    def alpha(self) -> float | None:
+        """The ridge penalty, or None for least squares."""
+        return self.fit.alpha or None
 
     def featurise(self, df: DataFrame) -> DataFrame:
         out = self.pipeline.transform(df)
@@ -51,7 +64,7 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """Prediction in the target's space."""
-        return ridge.prediction_column(self.design, self.fit, self.block_values)
+        return ridge.prediction_column(self.design, self.fit, _block_values(self.onehot))
 
     def predict(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """``keep`` columns plus ``prediction`` (target space) and ``predicted_delay`` (minutes)."""
@@ -61,6 +74,42 @@ class LinearModel:
         cols = keep if keep is not None else df.columns
         return feats.select(*cols, p.alias("prediction")).withColumn("predicted_delay", back)
 
+    def scores(self, df: DataFrame, label: str = "arr_delay") -> dict:
+        """R2 scores in minutes, and ``r2_target`` in the space that the line was fitted in, of rows with a prediction."""
+        found = self.predict(df, [label]).where(F.col("predicted_delay").isNotNull()).withColumn(TARGET_COLUMN, target_column(self.target, label, self.yj))
+        return metrics.r2_scores(found, label, "predicted_delay", {"r2_target": (TARGET_COLUMN, "prediction")}).first().asDict()
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model with its feature steps."""
+        self.pipeline.save(spark, f"{path}/pipeline")
+        if self.onehot is not None:
+            self.onehot.save(spark, f"{path}/onehot")
+        params = {
+            "dense": self.design.dense,
+            "onehot": self.onehot is not None,
+            "intercept": self.fit.intercept,
+            "weights": self.fit.weights.tolist(),
+            "scale": self.fit.scale.tolist(),
+            "alpha": self.fit.alpha,
+            "target": self.target,
+            "yj": None if self.yj is None else asdict(self.yj),
+        }
+        save_params(spark, params, f"{path}/params")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, *, events: DataFrame | None = None, daily: DataFrame | None = None) -> LinearModel:
+        """A saved model, which predicts as it did before. Weather tables are given as to ``FittedPipeline.load``."""
+        p = load_params(spark, f"{path}/params")
+        onehot = encoders.OneHotModel.load(spark, f"{path}/onehot") if p["onehot"] else None
+        return cls(
+            features.FittedPipeline.load(spark, f"{path}/pipeline", events=events, daily=daily),
+            ridge.Design(p["dense"], _blocks(onehot)),
+            ridge.RidgeFit(p["intercept"], np.array(p["weights"]), p["alpha"], np.array(p["scale"])),
+            p["target"],
+            p["yj"] and transforms.YeoJohnsonModel(**p["yj"]),
+            onehot,
+        )
+
     def coefficients(self) -> pd.DataFrame:
         """Feature name, raw-scale weight and weight on the standardised feature."""
         names = list(self.design.dense)
@@ -96,16 +145,11 @@ def train_linear(
     fitted, feats = pipeline.fit_transform(train)
     held = feats
     onehot = None
-    blocks: list[tuple[str, int]] = []
-    block_values = {}
     if onehot_cols:
         onehot = encoders.OneHotEncoder(onehot_cols, onehot_top_k or {}).fit(feats)
         feats = feats.select("*", *onehot.index_columns())
-        for c, size in zip(onehot.vocab, onehot.block_sizes()):
-            blocks.append((f"{c}__index", size))
-            block_values[f"{c}__index"] = (c, onehot.vocab[c], bool(onehot.other.get(c)))
     feats = feats.withColumn(TARGET_COLUMN, target_column(target, label, yj))
-    design = ridge.Design(list(dense), blocks)
+    design = ridge.Design(list(dense), _blocks(onehot))
     # Dense features are standardised over all training rows, also those the line is not fitted on.
     scaler = transforms.fit_scaler(feats, list(dense))
     if fit_filter is not None:
@@ -127,39 +171,4 @@ def train_linear(
     else:
         res = ridge.cross_validate(grams, list(alphas), scale)
         fit, table = res.fit, res.table
-    return LinearModel(fitted, design, fit, target, yj, onehot, table, block_values)
-
-
-# ------------------------------------------------------------ persistence
-
-
-def save_final_model(spark: SparkSession, model: LinearModel, path: str) -> None:
-    """Save a model whose pipeline is (event weather, route means, time polynomials).
-
-    The events table is an input, not fitted state: supply it again on load.
-    """
-    _events, route, poly = model.pipeline.steps
-    route.save(spark, f"{path}/route_means")
-    params = {
-        "time": {c: list(v) for c, v in poly.scaler.stats.items()},
-        "degree": poly.degree,
-        "decode_first": poly.decode_first,
-        "dense": model.design.dense,
-        "intercept": model.fit.intercept,
-        "weights": [float(x) for x in model.fit.weights],
-        "scale": [float(x) for x in model.fit.scale],
-        "alpha": model.fit.alpha,
-        "target": model.target,
-    }
-    save_params(spark, params, f"{path}/params")
-
-
-def load_final_model(spark: SparkSession, path: str, localized_events: DataFrame) -> LinearModel:
-    p = load_params(spark, f"{path}/params")
-    route = encoders.RouteMeanModel.load(spark, f"{path}/route_means")
-    poly = transforms.TimePolynomialModel(
-        transforms.ScalerModel({c: tuple(v) for c, v in p["time"].items()}), p["degree"], p["decode_first"]
-    )
-    pipe = features.FittedPipeline([features.EventWeather(localized_events), route, poly])
-    fit = ridge.RidgeFit(p["intercept"], np.array(p["weights"]), p["alpha"], np.array(p["scale"]))
-    return LinearModel(pipe, ridge.Design(p["dense"], []), fit, p["target"])
+    return LinearModel(fitted, design, fit, target, yj, onehot, table)

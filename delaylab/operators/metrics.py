@@ -29,14 +29,18 @@ def _r2(y: Column, p: Column, where: Column | None = None) -> Column:
     )
 
 
-def r2_scores(df: DataFrame, truth: str, pred: str) -> DataFrame:
-    """One row: n, raw R2, R2 with both sides clipped at 0, and R2 on truly late rows."""
+def r2_scores(df: DataFrame, truth: str, pred: str, more: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """One row: n, raw R2, R2 with both sides clipped at 0, and R2 on truly late rows.
+
+    ``more`` names further R2 scores by their columns of truth and prediction.
+    """
     y, p = F.col(truth), F.col(pred)
     return df.agg(
         F.count(F.when(y.isNotNull() & p.isNotNull(), 1)).alias("n"),
         _r2(y, p).alias("r2_raw"),
         _r2(clip_at_zero(y), clip_at_zero(p)).alias("r2_clipped"),
         _r2(y, p, y > 0).alias("r2_late_only"),
+        *[_r2(F.col(t), F.col(q)).alias(name) for name, (t, q) in (more or {}).items()],
     )
 
 

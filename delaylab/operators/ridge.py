@@ -63,63 +63,45 @@ _GRAM_SCHEMA = T.StructType(
 
 
 def _partial_grams(design: Design, label: str, n_folds: int):
-    """mapInPandas body: per task, sparse upper-triangle Gram entries per fold.
+    """mapInPandas body: per task, upper-triangle Gram entries per fold, without the zeros.
 
+    A task keeps one matrix per fold: features squared numbers, whatever the rows.
     The closure captures only plain values, so executors need not import this package.
     """
     dense_cols = list(design.dense)
-    block_specs = [(str(c), int(s)) for c, s in design.blocks]
-    d = len(dense_cols)
-    y_pos = design.size - 1
+    block_cols = [str(c) for c, _ in design.blocks]
+    sizes = [int(s) for _, s in design.blocks]
     offsets = design.offsets()
-
-    def emit(fold, rows, cols, vals):
-        keep = vals != 0
-        return pd.DataFrame(
-            {"fold": np.int32(fold), "i": rows[keep].astype(np.int32), "j": cols[keep].astype(np.int32), "v": vals[keep]}
-        )
+    size, d = design.size, len(design.dense)
+    plain = np.array([*range(d + 1), size - 1])
 
     def run(batches):
-        acc = {}
+        grams = {}
         for pdf in batches:
             for fold, part in pdf.groupby("fold"):
+                g = grams.setdefault(int(fold), np.zeros((size, size)))
                 a = np.ones((len(part), d + 2))
                 if d:
                     a[:, 1 : d + 1] = part[dense_cols].to_numpy(dtype=float)
                 a[:, d + 1] = part[label].to_numpy(dtype=float)
-                idx = [part[c].to_numpy(dtype=np.int64) for c, _ in block_specs]
-                st = acc.setdefault(int(fold), {"dense": np.zeros((d + 2, d + 2)), "sparse": {}})
-                st["dense"] += a.T @ a
-                sp = st["sparse"]
-                dense_pos = list(range(d + 1)) + [y_pos]
-                for b, (ib, off) in enumerate(zip(idx, offsets)):
-                    ok = ib >= 0
-                    ibv = ib[ok]
-                    av = a[ok]
-                    for k, pos in enumerate(dense_pos):
-                        sums = np.bincount(ibv, weights=av[:, k], minlength=block_specs[b][1])
-                        for q in np.nonzero(sums)[0]:
-                            key = (min(pos, off + q), max(pos, off + q))
-                            sp[key] = sp.get(key, 0.0) + sums[q]
-                    for b2 in range(b, len(idx)):
-                        ib2 = idx[b2]
-                        both = ok & (ib2 >= 0)
-                        s2 = block_specs[b2][1]
-                        codes = ib[both] * s2 + ib2[both]
-                        u, cnt = np.unique(codes, return_counts=True)
-                        for code, c in zip(u, cnt):
-                            r, s = off + code // s2, offsets[b2] + code % s2
-                            key = (min(r, s), max(r, s))
-                            sp[key] = sp.get(key, 0.0) + float(c)
-        for fold, st in acc.items():
-            g = st["dense"]
-            pos = np.array(list(range(d + 1)) + [y_pos])
-            iu = np.triu_indices(d + 2)
-            yield emit(fold, pos[iu[0]], pos[iu[1]], g[iu])
-            if st["sparse"]:
-                keys = np.array(list(st["sparse"].keys()), dtype=np.int64)
-                vals = np.array(list(st["sparse"].values()))
-                yield emit(fold, keys[:, 0], keys[:, 1], vals)
+                g[np.ix_(plain, plain)] += a.T @ a
+                index = [part[c].to_numpy(dtype=np.int64) for c in block_cols]
+                for b, (one, at) in enumerate(zip(index, offsets)):
+                    known = one >= 0
+                    for k, position in enumerate(plain):
+                        sums = np.bincount(one[known], weights=a[known, k], minlength=sizes[b])
+                        if position < at:
+                            g[position, at : at + sizes[b]] += sums
+                        else:
+                            g[at : at + sizes[b], position] += sums
+                    for other, at2 in zip(index[b:], offsets[b:]):
+                        both = known & (other >= 0)
+                        np.add.at(g, (at + one[both], at2 + other[both]), 1.0)
+        for fold, g in grams.items():
+            i, j = np.nonzero(g)
+            upper = i <= j
+            i, j = i[upper], j[upper]
+            yield pd.DataFrame({"fold": np.int32(fold), "i": i.astype(np.int32), "j": j.astype(np.int32), "v": g[i, j]})
 
     return run
 

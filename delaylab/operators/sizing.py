@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows. Counts no further than that, so it stays cheap for large inputs."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
 
-    Counts only up to ``max_rows + 1`` rows, so the check stays cheap for large
-    inputs; a larger side is left to a shuffle join (and AQE).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when ``is_small``; a larger side is left to a shuffle join (and AQE)."""
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -10,10 +10,11 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import decimal_hours
+from delaylab.operators.persist import load_params, save_params
 
 
 @dataclass
@@ -62,6 +63,14 @@ class TimePolynomialModel:
     degree: int = 6
     decode_first: bool = True
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_params(spark, {"stats": self.scaler.stats, "degree": self.degree, "decode_first": self.decode_first}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TimePolynomialModel":
+        p = load_params(spark, path)
+        return cls(ScalerModel({c: tuple(v) for c, v in p["stats"].items()}), p["degree"], p["decode_first"])
+
     def source_columns(self) -> list[str]:
         return [f"{c}_hours" for c in TIME_COLUMNS] if self.decode_first else list(TIME_COLUMNS)
 

@@ -21,6 +21,7 @@ from delaylab.functions.columns import (
     severity_rank,
     weather_class,
 )
+from delaylab.operators.sizing import is_small
 
 WEATHER_VALUE_COLUMNS = EVENT_TYPES + ["severity"]
 EVENT_COLUMNS_ORIGIN = [f"{c}_o" for c in WEATHER_VALUE_COLUMNS]
@@ -79,21 +80,16 @@ def bucketed_events(localized: DataFrame, bucket_minutes: int = 360) -> DataFram
     )
 
 
-def _side_maxima(
-    keys: DataFrame, slots: DataFrame, suffix: str, bucket_minutes: int
-) -> DataFrame:
-    """Per distinct (airport, time), the maxima of flags and severity over active events."""
-    keyed = keys.withColumn("_slot", _bucket(F.col("_ts"), bucket_minutes))
-    cond = (
-        (keyed["_airport"] == slots["iata_code"])
-        & (keyed["_slot"] == slots["slot"])
-        & keyed["_ts"].between(slots["start_time_local"], slots["end_time_local"])
-    )
-    joined = keyed.join(slots, cond, "inner")
-    # Grouping keys include the join keys, so the aggregate reuses the join's partitioning.
-    return joined.groupBy("_airport", "_slot", "_ts").agg(
-        *[F.max(c).alias(f"{c}_{suffix}") for c in WEATHER_VALUE_COLUMNS]
-    ).drop("_slot")
+def events_by_slot(localized: DataFrame, bucket_minutes: int = 360) -> DataFrame:
+    """(iata_code, slot, events): all events that overlap a time slot at an airport, in one array.
+
+    Equal intervals with equal values count once, so an array is bounded by the
+    intervals that a slot can hold. Marked for broadcast if the events are few.
+    """
+    slots = bucketed_events(localized, bucket_minutes)
+    event = F.struct("start_time_local", "end_time_local", *WEATHER_VALUE_COLUMNS)
+    gathered = slots.groupBy("iata_code", "slot").agg(F.collect_set(event).alias("events"))
+    return F.broadcast(gathered) if is_small(slots) else gathered
 
 
 def add_event_weather(
@@ -106,28 +102,23 @@ def add_event_weather(
     """``flights`` plus 16 columns: per side, the max of 7 flags and severity; 0 when nothing matches.
 
     Origin events match on ``origin`` and the scheduled departure, destination
-    events on ``dest`` and the scheduled arrival, both ends inclusive. The
-    interval join is an equi-join on (airport, time slot) with a ``between``
-    residual, so each (airport, time) meets only the events of its own slot;
-    it runs once per distinct (airport, time), not per flight, and the result
-    is joined back on that key. One row out per row in, repeats included.
+    events on ``dest`` and the scheduled arrival, both ends inclusive. Each end of
+    a flight looks up the events of its (airport, time slot) and keeps those
+    active at its time, so the flights are read once and never grouped. One row
+    out per row in, repeats included.
     """
-    slots = bucketed_events(localized_events, bucket_minutes)
+    by_slot = events_by_slot(localized_events, bucket_minutes)
     out = flights
     for airport, ts, suffix in (("origin", dep_ts, "o"), ("dest", arr_ts, "d")):
-        keys = (
-            flights.select(F.col(airport).alias("_airport"), F.col(ts).alias("_ts"))
-            .filter(F.col("_airport").isNotNull() & F.col("_ts").isNotNull())
-            .distinct()
+        side = by_slot.select(F.col("iata_code").alias("_airport"), F.col("slot").alias("_slot"), F.col("events").alias("_events"))
+        active = F.filter("_events", lambda e: F.col(ts).between(e.start_time_local, e.end_time_local))
+        out = (
+            out.join(side, (F.col(airport) == F.col("_airport")) & (_bucket(F.col(ts), bucket_minutes) == F.col("_slot")), "left")
+            .withColumn("_active", active)
+            .withColumns({f"{c}_{suffix}": F.coalesce(F.array_max(F.col("_active")[c]), F.lit(0)).cast("int") for c in WEATHER_VALUE_COLUMNS})
+            .drop("_airport", "_slot", "_events", "_active")
         )
-        side = _side_maxima(keys, slots, suffix, bucket_minutes)
-        side = side.withColumnsRenamed({"_airport": f"_a_{suffix}", "_ts": f"_t_{suffix}"})
-        out = out.join(
-            side,
-            (F.col(airport) == F.col(f"_a_{suffix}")) & (F.col(ts) == F.col(f"_t_{suffix}")),
-            "left",
-        ).drop(f"_a_{suffix}", f"_t_{suffix}")
-    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("int") for c in EVENT_COLUMNS})
+    return out
 
 
 def event_weather_columns(

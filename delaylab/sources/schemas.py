@@ -108,6 +108,7 @@ RAW_SCHEMAS = {
     "flights_to_score": RAW_FLIGHTS_TO_SCORE,
     "weather_events": WEATHER_EVENTS,
     "daily_weather": DAILY_WEATHER,
+    "daily_weather_2020": DAILY_WEATHER,
     "weather_responses": WEATHER_RESPONSES,
     "passengers": PASSENGERS,
     "fuel_consumption": FUEL_CONSUMPTION,

@@ -102,15 +102,13 @@ def stream_score_schedules(
 ) -> DataFrame:
     """Submission rows for flights to score read as a stream, with a saved final model held static.
 
-    Without ``model_path`` a model is trained and saved first. Called again with
-    the same ``run_dir`` it goes on where the last run stopped.
+    Without ``model_path`` the last final model trained on ``data_dir`` is taken. Called
+    again with the same ``run_dir`` it goes on where the last run stopped.
     """
-    from delaylab.plans.models import fit_final_model, model_dir
+    from delaylab.plans.models import saved_final_model
 
-    if model_path is None:
-        model_path = model_dir(spark)
-        linear.save_final_model(spark, fit_final_model(spark, data_dir), model_path)
-    model = linear.load_final_model(spark, model_path, inputs.events(spark, data_dir).cache())
+    model_path = model_path or saved_final_model(spark, data_dir)
+    model = linear.LinearModel.load(spark, model_path, events=inputs.events(spark, data_dir).cache())
     run = run_dir or new_run_dir(spark, "stream_score")
     score_stream(spark, data_dir, model, f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink").select(*SUBMISSION_KEYS, "predicted_delay")

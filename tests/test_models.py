@@ -69,8 +69,8 @@ def test_saved_model_predicts_identically(spark, small_dir):
     train, test = inputs.cleaned_splits(spark, small_dir)
     model = models.fit_final_model(spark, small_dir, train)
     path = new_run_dir(spark, "test_model")
-    linear.save_final_model(spark, model, path)
-    loaded = linear.load_final_model(spark, path, inputs.events(spark, small_dir))
+    model.save(spark, path)
+    loaded = linear.LinearModel.load(spark, path, events=inputs.events(spark, small_dir))
     a = model.predict(test, ["id"]).select("id", "predicted_delay")
     b = loaded.predict(test, ["id"]).select("id", F.col("predicted_delay").alias("p2"))
     j = a.join(b, "id").toPandas()

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from delaylab.plans import weather_jobs
+from delaylab.operators import weather
+from delaylab.plans import inputs, weather_jobs
 from delaylab.plans.sql import reference_sql
 from tests.oracle import assert_same
 
@@ -18,3 +19,9 @@ def test_weather_severity_delay_matches_reference(spark, mid_dir):
 def test_interval_join_plan_has_no_nested_loop(spark, small_dir):
     plan = weather_jobs.enrich_weather_events(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_interval_join_reads_flights_once(spark, small_dir):
+    joined = weather.add_event_weather(inputs.curated(spark, small_dir), inputs.events(spark, small_dir))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("flights.parquet") == 1 and plan.count("BroadcastHashJoin") == 2
