@@ -71,31 +71,31 @@ class GroupStatsModel:
     def column_names(self) -> list[str]:
         return [f"{k}_delay_{s}" for k in self.keys for s in STATS]
 
-    def _attach(self, df: DataFrame, lookup: DataFrame, by: list[str]) -> DataFrame:
+    def _attach(self, df: DataFrame, lookup: DataFrame, held: Column | None = None) -> DataFrame:
+        """One join per key, each adding one struct; the columns are taken out of these in one projection."""
         sizes = {r["key_name"]: r["count"] for r in lookup.groupBy("key_name").count().collect()}
         out = df
         for k in self.keys:
             lk = lookup.filter(F.col("key_name") == k).select(
-                F.col("key_value").alias(f"_kv_{k}"), *by, *[F.col(s).alias(f"_{k}_{s}") for s in STATS]
+                F.col("key_value").alias(f"_value_{k}"), F.struct(*STATS).alias(f"_stats_{k}"), *([] if held is None else [F.col("_held").alias(f"_held_{k}")])
             )
-            lk = F.broadcast(lk) if sizes.get(k, 0) <= DEFAULT_BROADCAST_ROWS else lk
-            out = out.withColumn(f"_kv_{k}", F.col(k).cast("string")).join(lk, [f"_kv_{k}", *by], "left")
-            fb = self.fallbacks[k]
-            out = out.select(
-                *[c for c in out.columns if not c.startswith(f"_{k}_") and c != f"_kv_{k}"],
-                *[F.coalesce(F.col(f"_{k}_{s}"), F.lit(fb[s])).cast("double").alias(f"{k}_delay_{s}") for s in STATS],
-            )
-        return out
+            same = F.col(k).cast("string") == F.col(f"_value_{k}")
+            if held is not None:
+                same = same & (held == F.col(f"_held_{k}"))
+            out = out.join(F.broadcast(lk) if sizes.get(k, 0) <= DEFAULT_BROADCAST_ROWS else lk, same, "left")
+        return out.select(*df.columns, *[
+            F.coalesce(F.col(f"_stats_{k}")[s], F.lit(self.fallbacks[k][s])).cast("double").alias(f"{k}_delay_{s}") for k in self.keys for s in STATS
+        ])
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``{key}_delay_{stat}`` for every key; no value is NULL."""
-        return self._attach(df, self.lookup, [])
+        return self._attach(df, self.lookup)
 
     def transform_training(self, df: DataFrame) -> DataFrame:
         """The same columns for training rows, from the rows of other folds only, so that no row sees its own label."""
         if self.held_out is None:
             return self.transform(df)
-        return self._attach(df.withColumn("_held", self.fold), self.held_out, ["_held"]).drop("_held")
+        return self._attach(df, self.held_out, self.fold)
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_table(self.lookup, f"{path}/lookup")

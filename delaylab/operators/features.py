@@ -9,16 +9,23 @@ pipeline, not part of it: they are given anew when it is loaded.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delaylab.functions.columns import haul_code, hour_of, route_label
 from delaylab.operators import encoders, transforms, weather
 from delaylab.operators.persist import load_params, save_params
 
 
+def numeric_columns(df: DataFrame, without: Collection[str] = ()) -> list[str]:
+    """The columns of numeric type, in order, except those named in ``without``: keys and codes that only look like numbers."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in without]
+
+
 @dataclass
 class ScheduleParts:
     """``month``, ``day`` (of month), ``hour`` of departure and ``haul`` code."""

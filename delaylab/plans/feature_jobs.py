@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions import columns as C
-from delaylab.operators import encoders, transforms
+from delaylab.operators import encoders, prepare, stats, transforms
+from delaylab.operators import features as fx
 from delaylab.plans import inputs
-from delaylab.sources import tables
+from delaylab.sources import schemas, tables
 
 
 def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +157,34 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.cleaned(spark, data_dir)
     m = transforms.fit_pca(rows, PCA_COLUMNS)
     return rows.select("id", *m.projection_columns(6))
+
+
+# Numbers that name something: they have no order to correlate with.
+NUMBERED_NAMES = ["id", "mkt_carrier_fl_num", "op_carrier_fl_num", "origin_airport_id", "dest_airport_id"]
+
+
+def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every numeric feature known before departure with arrival delay, on training and on test flights.
+
+    The features are all numeric columns of the schedule, its parts, the weather at both
+    ends, airport traffic and the training statistics of 14 keys. A feature whose
+    correlation holds on test flights too is worth a place in a model.
+    """
+    from delaylab.plans.models import STAT_KEYS
+
+    known = [f.name for f in schemas.RAW_FLIGHTS_TO_SCORE.fields]
+    rows = inputs.cleaned(spark, data_dir).select("id", "arr_delay", "fl_date_crs_dep_time", "fl_date_crs_arr_time", *known).persist()
+    steps = [
+        fx.ScheduleParts(), fx.EventWeather(inputs.events(spark, data_dir)), fx.DailyWeather(inputs.raw(spark, data_dir, "daily_weather")),
+        fx.traffic(), fx.group_stats(STAT_KEYS),
+    ]
+    features = prepare.with_split(fx.FeaturePipeline(steps).fit(prepare.train_rows(rows)).transform(rows))
+    names = fx.numeric_columns(features, [*NUMBERED_NAMES, "arr_delay"])
+    found = stats.label_correlations(features, names, "arr_delay", "split").groupBy("column").pivot("split", ["train", "test"]).agg(
+        F.first("n").alias("n"), F.first("r").alias("r")
+    )
+    listed = spark.createDataFrame([(n,) for n in names], "column string")
+    return listed.join(F.broadcast(found), "column", "left").select(
+        F.col("column").alias("feature"), F.coalesce("train_n", F.lit(0)).alias("n_train"), F.col("train_r").alias("r_train"),
+        F.coalesce("test_n", F.lit(0)).alias("n_test"), F.col("test_r").alias("r_test"),
+    )
