@@ -161,29 +161,36 @@ def feature_scale(g: np.ndarray, override: dict[int, float] | None = None) -> np
     return sd
 
 
+class RidgeSolver:
+    """Minimises SSE + alpha * |w_z|^2 with z = x / scale for any alpha; features with scale 0 get weight 0.
+
+    The matrix is decomposed once, so each further penalty costs two products.
+    """
+
+    def __init__(self, g: np.ndarray, scale: np.ndarray):
+        n, sx, sy, xx, xy = _moments(g)
+        self.scale, self.mean, self.label_mean = scale, sx / n, sy / n
+        self.keep = scale > 0
+        s = scale[self.keep]
+        self.a = (xx - n * np.outer(self.mean, self.mean))[np.ix_(self.keep, self.keep)] / np.outer(s, s)
+        self.b = (xy - n * self.mean * self.label_mean)[self.keep] / s
+        self.values = None
+
+    def solve(self, alpha: float) -> RidgeFit:
+        w = np.zeros(len(self.scale))
+        if self.keep.any() and np.isfinite(self.a).all():
+            if alpha > 0:
+                if self.values is None:
+                    self.values, self.vectors = np.linalg.eigh(self.a)
+                wz = self.vectors @ ((self.vectors.T @ self.b) / (np.maximum(self.values, 0) + alpha))
+            else:
+                wz = np.linalg.lstsq(self.a, self.b, rcond=None)[0]
+            w[self.keep] = wz / self.scale[self.keep]
+        return RidgeFit(float(self.label_mean - self.mean @ w), w, alpha, self.scale)
+
+
 def solve_ridge(g: np.ndarray, alpha: float, scale: np.ndarray) -> RidgeFit:
-    """Minimise SSE + alpha * |w_z|^2 with z = x / scale; features with scale 0 get weight 0."""
-    n, sx, sy, xx, xy = _moments(g)
-    mu = sx / n
-    ybar = sy / n
-    c = xx - n * np.outer(mu, mu)
-    cy = xy - n * mu * ybar
-    keep = scale > 0
-    w = np.zeros(len(scale))
-    if keep.any():
-        s = scale[keep]
-        a = c[np.ix_(keep, keep)] / np.outer(s, s) + alpha * np.eye(keep.sum())
-        b = cy[keep] / s
-        if alpha > 0:
-            try:
-                wz = np.linalg.solve(a, b)
-            except np.linalg.LinAlgError:
-                wz = np.linalg.lstsq(a, b, rcond=None)[0]
-        else:
-            wz = np.linalg.lstsq(a, b, rcond=None)[0]
-        w[keep] = wz / s
-    b0 = ybar - mu @ w
-    return RidgeFit(float(b0), w, alpha, scale)
+    return RidgeSolver(g, scale).solve(alpha)
 
 
 def score_r2(g: np.ndarray, fit: RidgeFit) -> float | None:
@@ -215,13 +222,10 @@ def cross_validate(
     """
     total = grams.sum(axis=0)
     sc = feature_scale(total) if scale is None else scale
-    k = grams.shape[0]
+    solvers = [RidgeSolver(total - g, sc) for g in grams]
     rows = []
     for a in alphas:
-        scores = []
-        for f in range(k):
-            fit = solve_ridge(total - grams[f], a, sc)
-            scores.append(score_r2(grams[f], fit))
+        scores = [score_r2(g, solver.solve(a)) for g, solver in zip(grams, solvers)]
         vals = np.array([np.nan if s is None else s for s in scores])
         rows.append((a, float(np.nanmean(vals)), float(np.nanmin(vals)), float(np.nanmax(vals))))
     table = pd.DataFrame(rows, columns=["alpha", "mean_r2", "min_r2", "max_r2"])

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from delaylab.operators import features, stats
-from delaylab.plans import feature_jobs
+from delaylab.plans import feature_jobs, history_jobs
+from delaylab.session import new_run_dir
 
 
 @pytest.mark.parametrize("parts", [1, 2, 7, 40])
@@ -34,3 +35,11 @@ def test_screened_features_are_known_before_departure(spark, small_dir):
     found = feature_jobs.screen_features(spark, small_dir).toPandas().set_index("feature")
     assert len(found) == 96 and not {"dep_delay", "taxi_out", "arr_delay", "id"} & set(found.index)
     assert (found["n_train"] > 0).all() and found[["r_train", "r_test"]].abs().max().max() <= 1
+
+
+def test_history_of_flights_to_score_keeps_every_row(spark, small_dir):
+    scored = spark.read.parquet(f"{small_dir}/flights_to_score.parquet").count()
+    for job in (history_jobs.past_delay_features, history_jobs.scheduled_traffic):
+        out = new_run_dir(spark, "test_history")
+        job(spark, small_dir, out)
+        assert spark.read.parquet(f"{out}/flights_to_score").count() == scored
