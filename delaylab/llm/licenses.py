@@ -12,6 +12,7 @@ so lines are tried alone and joined with those that follow up to a blank line.
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,6 +55,10 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+    ),
     "LGPL": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
@@ -62,6 +67,10 @@ TEMPLATES = {
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    ),
     "CC-BY": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -74,12 +83,28 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
     "Proprietary": (
         "All rights reserved.",
         "No part of this publication may be reproduced or distributed without the prior written permission of the publisher.",
     ),
 }
 FAMILIES = tuple(TEMPLATES)
+# Words that tell a family from its neighbours. A notice holds those of its templates and no others.
+TELLING = (
+    "affero", "lesser", "eclipse", "mozilla", "apache", "open software", "non-?commercial|by-nc", "share-?alike|by(-nc)?-sa", "no-?deriv|by(-nc)?-nd",
+)
 _UNKNOWN = len(FAMILIES)
 # Sentences on licences that grant none, for the unknown class.
 NEAR_MISSES = (
@@ -137,6 +162,11 @@ def shared_with_template(terms: np.ndarray, family: str) -> float:
     return max(len(pairs & held) / len(pairs) for pairs in _template_pairs(family))
 
 
+def telling_words(paragraph: str) -> set[str]:
+    """Which of TELLING a paragraph holds."""
+    return {words for words in TELLING if re.search(rf"\b({words})", paragraph, re.IGNORECASE)}
+
+
 _PAIRS: dict[str, list[set[int]]] = {}
 
 
@@ -168,7 +198,9 @@ def fit_license_model(documents: DataFrame, *, id_column: str = "doc_id", text_c
     """Train on variations of TEMPLATES and on paragraphs of at most SAMPLE_DOCUMENTS documents, chosen by a hash of their id."""
     spark, chance = documents.sparkSession, random.Random(seed)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
-    sample = rows.orderBy(F.xxhash64("id"), "text").limit(SAMPLE_DOCUMENTS)
+    # The hashes are compared first, so that only the texts of chosen documents are moved.
+    last = rows.select(F.xxhash64("id").alias("hash")).orderBy("hash").limit(SAMPLE_DOCUMENTS).agg(F.max("hash")).first()[0]
+    sample = rows.where(F.xxhash64("id") <= F.lit(last).cast("long")).limit(SAMPLE_DOCUMENTS)
     paragraphs = [r[0] for r in sample.select(F.explode(F.split("text", "\n"))).limit(SAMPLE_PARAGRAPHS).collect() if r[0].strip()]
     plain = [p for p in paragraphs if not any(word in p.lower() for word in ("licen", "copyright", "rights reserved"))]
     plain = _without_quotes(plain)
@@ -224,8 +256,12 @@ def _likely_notices(model: LicenseModel, lines: pa.Array, owner: np.ndarray) ->
 def _notices(model: LicenseModel, lines: pa.Array, owner: np.ndarray) -> list[tuple[int, str, float, float]]:
     """(first line, family, probability, shared) of every notice; of runs that overlap, the one closest to a template."""
     likely = list(_likely_notices(model, lines, owner))
-    terms, at = _terms(pa.array([" ".join(lines[a:b].to_pylist()) for a, b, _, _ in likely], pa.string()))
-    shared = [shared_with_template(terms[at[i] : at[i + 1]], FAMILIES[run[2]]) for i, run in enumerate(likely)]
+    texts = [" ".join(lines[a:b].to_pylist()) for a, b, _, _ in likely]
+    terms, at = _terms(pa.array(texts, pa.string()))
+    shared = [
+        shared_with_template(terms[at[i] : at[i + 1]], FAMILIES[run[2]]) if any(telling_words(texts[i]) == telling_words(t) for t in TEMPLATES[FAMILIES[run[2]]]) else 0.0
+        for i, run in enumerate(likely)
+    ]
     found, taken = [], set()
     for i in sorted(range(len(likely)), key=lambda i: (-shared[i], likely[i][1] - likely[i][0], -likely[i][3], likely[i][0])):
         begin, end, family, chance = likely[i]

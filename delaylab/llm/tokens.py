@@ -22,27 +22,26 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; names of special tokens in a text count as ordinary text.
+    """Encodes texts with a tokenizer file; a special token's name in a text becomes that token.
 
     The file's merges are applied by the faster of two libraries that give the
-    same ids. Texts over _LONG characters go to the other one, since the first
-    cannot split very long runs of white space.
+    same ids. Texts over _LONG characters, in which it cannot split very long runs of
+    white space, and texts that name special tokens go to the other one.
     """
 
     def __init__(self, path: str):
-        self._any_length = Tokenizer.from_file(path)
-        self._any_length.encode_special_tokens = True
+        self._complete = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        special = {t["content"] for t in stored["added_tokens"]}
+        self._special = special = {t["content"] for t in stored["added_tokens"]}
         byte = _byte_of_character()
         ranks = {bytes(byte[c] for c in t): i for t, i in stored["model"]["vocab"].items() if t not in special}
         self._fast = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str, end: int) -> np.ndarray:
         """The ids of ``text``, then ``end``."""
-        if len(text) > _LONG:
-            ids = self._any_length.encode(text, add_special_tokens=False).ids
+        if len(text) > _LONG or any(name in text for name in self._special):
+            ids = self._complete.encode(text, add_special_tokens=False).ids
         else:
             ids = self._fast.encode_ordinary(text)
         return np.array([*ids, end], dtype="<u4")
