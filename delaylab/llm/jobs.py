@@ -11,7 +11,7 @@ from delaylab.llm import credentials, personal_data, warc
 from delaylab.llm.chunk_dedup import repeated_passages
 from delaylab.llm.decontamination import with_benchmark_matches
 from delaylab.llm.licenses import fit_license_model, license_notices
-from delaylab.llm.loss_difference import fit_loss_difference, score_documents
+from delaylab.llm.loss_difference import loss_difference
 from delaylab.llm.packing import pack_documents
 from delaylab.llm.quality import judge_quality
 from delaylab.llm.similarity_join import similar_documents
@@ -78,9 +78,8 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_loss_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good than like all documents."""
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    documents = _table(spark, data_dir, "documents")
-    model = fit_loss_difference(documents.join(broadcast_if_small(good), "doc_id", "left"), target_column="is_target")
-    return score_documents(documents, model)
+    documents = _table(spark, data_dir, "documents").join(broadcast_if_small(good), "doc_id", "left")
+    return loss_difference(documents, target_column="is_target")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

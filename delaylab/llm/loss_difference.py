@@ -1,158 +1,214 @@
 """Cross-entropy difference: how much more a text reads like a target corpus than like all text.
 
-Two bigram models, one of the target documents and one of all documents, differ
-only in their counts. A document's score is the mean over its words of the loss
-under the target model minus the loss under the background model: low scores
-read like the target.
-
-Every word and every pair of neighbouring words counts, however rare. The counts
-are tables, and documents meet them in joins, so no machine holds a whole model.
+Two models, one of the target documents and one of all documents, share one
+vocabulary and differ only in their counts. Each gives a word the mean of two
+losses: that of the word alone, and that of the word after the one before it. A
+text is read as a ring, so its first word follows its last.
+
+A text's loss is then a sum over its grams (words and pairs of neighbouring words)
+of terms that depend on nothing but a gram's own count. So every gram, however
+rare, meets its count in one shuffle, and no machine holds a whole model. Grams
+so common that they would crowd one task are counted and scored beside the texts
+instead. Which grams these are is read off a sample; it changes no result.
+
+Counts leave out the text that is scored, so that target documents gain nothing
+from having been counted themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.llm.hashing import mix, slices, word_hashes
 from delaylab.llm.tables import materialize
 
-MODELS = ("target", "background")
-_DISCOUNT = 0.75
+# What is added to every count of the background model, so that unseen grams have a probability.
+SMOOTHING = 0.05
+# Common grams are looked for in this share of the documents, and this many are kept at most.
+SAMPLE, COMMON = 0.05, 500_000
+_PAIR = np.uint64(1)
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every word: the word before it, itself, its text, and whether it begins the text."""
-    words, at = word_hashes(texts)
-    begins = np.zeros(len(words), dtype=bool)
-    begins[at[:-1][np.diff(at) > 0]] = True
-    before = np.where(begins, np.uint64(0), np.roll(words, 1))
-    return before, words, np.repeat(np.arange(len(texts)), np.diff(at)), begins
+@dataclass(frozen=True)
+class Model:
+    """Sizes of a corpus, from which a gram's count gives its part of a text's loss, in nats."""
+
+    words: int
+    vocabulary: int
+    smoothing: float
 
+    def pair_loss(self, count, log: Callable):
+        return -log(count + self.smoothing) / 2
 
-def _count_pairs(documents: DataFrame) -> DataFrame:
-    """(first, second, background, target): how often each pair occurs; ``first`` is null where a text begins."""
+    def word_loss(self, count, log: Callable):
+        """The loss of the word alone, and what it adds as the one before another word."""
+        spread = self.smoothing * self.vocabulary
+        return (log(count + spread) - log(count + self.smoothing) + math.log(self.words + spread)) / 2
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's different grams, with their text and number, and each text's number of words. Pairs are odd."""
+    words, at = word_hashes(texts)
+    n_words = np.diff(at)
+    before = np.roll(words, 1)
+    held = n_words > 0
+    before[at[:-1][held]] = words[at[1:][held] - 1]
+    grams = np.concatenate([mix(before * np.uint64(3) + words) | _PAIR, words & ~_PAIR])
+    owner = np.tile(np.repeat(np.arange(len(texts)), n_words), 2)
+    _, one, n = np.unique(mix(grams + mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
+    # In the order of the texts, so that equal keys stay together and compress well.
+    order = np.argsort(one)
+    one = one[order]
+    return grams[one], owner[one], n[order], n_words
+
+
+def _find(common: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each gram is in the sorted ``common`` ones, and whether it is there at all."""
+    if not len(common):
+        return np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+    place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+    return place, common[place] == grams
+
+
+def _corpus_models(rows: DataFrame) -> dict[str, Model]:
+    """Both models' sizes. The shared vocabulary is estimated to within a few percent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
-            first, second, owner, begins = _pairs(batch.column(0))
-            in_target = np.asarray(batch.column(1).to_pylist(), dtype=bool)[owner]
-            _, one, place = np.unique(mix(first * np.uint64(3) + second), return_index=True, return_inverse=True)
+        for batch in slices(batches, 1):
+            words, at = word_hashes(batch.column(1))
+            in_target = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(at))
+            different, place = np.unique(words, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(first[one].view(np.int64), mask=begins[one]), pa.array(second[one].view(np.int64)),
-                    pa.array(np.bincount(place, minlength=len(one)).astype(np.int64)),
-                    pa.array(np.bincount(place, weights=in_target, minlength=len(one)).astype(np.int64)),
+                    pa.array(different.view(np.int64)), pa.array(np.bincount(place, minlength=len(different)).astype(np.int64)),
+                    pa.array(np.bincount(place, weights=in_target, minlength=len(different)).astype(np.int64)),
                 ],
-                ["first", "second", "background", "target"],
+                ["word", "background", "target"],
             )
 
-    counted = documents.mapInArrow(count, "first long, second long, background long, target long")
-    return counted.groupBy("first", "second").agg(*[F.sum(m).alias(m) for m in MODELS])
+    size = rows.mapInArrow(count, "word long, background long, target long").agg(
+        F.approx_count_distinct("word", 0.02).alias("vocabulary"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("target", "background")]
+    ).first()
+    # Smoothing in proportion to the corpora: a gram unseen in both is as likely in one as in the other.
+    share = (size["target"] + 1) / (size["background"] + 1)
+    vocabulary = max(size["vocabulary"], 1)
+    return {
+        "target": Model(size["target"], vocabulary, SMOOTHING * share), "background": Model(size["background"], vocabulary, SMOOTHING)
+    }
 
 
-def _discounted(count: str) -> Column:
-    return F.greatest(F.col(count) - F.lit(_DISCOUNT), F.lit(0.0))
+def _common_grams(rows: DataFrame, sample: float) -> np.ndarray:
+    """The most frequent grams of a sample, at most COMMON of them, sorted."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            grams, _, n, _ = _grams(batch.column(1))
+            different, place = np.unique(grams, return_inverse=True)
+            total = np.bincount(place, weights=n, minlength=len(different)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(total)], ["gram", "n"])
 
-@dataclass
-class LossDifference:
-    """Both models, with absolute discounting of pairs and back-off to single words.
+    counted = rows.sample(sample, seed=1).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    top = counted.where("n > 2").orderBy(F.desc("n"), "gram").limit(COMMON).toPandas()
+    return np.sort(top["gram"].to_numpy(dtype=np.int64).view(np.uint64))
 
-    ``words`` has for each model a word's probability (``_single``), the weight of
-    its uses before other words (``_uses``) and the share of these left to unseen
-    pairs (``_left``). ``pairs`` has the counts of pairs, and ``unseen`` the
-    probability of a word that never occurred.
-    """
 
-    words: DataFrame
-    pairs: DataFrame
-    unseen: dict[str, float]
-
-    def pair_losses(self) -> DataFrame:
-        """(first, second, target_loss, background_loss) of every counted pair."""
-        before = self.words.select(F.col("word").alias("first"), *[f"{m}_{x}" for m in MODELS for x in ("uses", "left")])
-        after = self.words.select(F.col("word").alias("second"), *[f"{m}_single" for m in MODELS])
-        return self.pairs.where("first is not null").join(before, "first").join(after, "second").select(
-            "first", "second",
-            *[(-F.log(_discounted(m) / F.col(f"{m}_uses") + F.col(f"{m}_left") * F.col(f"{m}_single"))).alias(f"{m}_loss") for m in MODELS],
-        )
-
-
-def fit_loss_difference(documents: DataFrame, *, text_column: str = "text", target_column: str) -> LossDifference:
-    """Count both models; ``target_column`` is true for target documents, and null counts as false."""
-    rows = documents.select(F.col(text_column).cast("string"), F.coalesce(F.col(target_column).cast("boolean"), F.lit(False)))
-    pairs = materialize(_count_pairs(rows), "word-pair-counts")
-    # Every word is the second of one pair, or begins its text.
-    counts = pairs.groupBy(F.col("second").alias("word")).agg(*[F.sum(m).alias(m) for m in MODELS])
-    taken = pairs.where("first is not null").groupBy(F.col("first").alias("word")).agg(*[F.sum(_discounted(m)).alias(f"{m}_taken") for m in MODELS])
-    words = materialize(counts.join(taken, "word", "left"), "word-counts")
-    total = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS]).first()
-    unseen = {m: 1.0 / (total[m] + total["words"] + 1.0) for m in MODELS}
-    columns = []
-    for m in MODELS:
-        uses = F.greatest(F.col(m), F.lit(1)) + F.lit(1.0)
-        left = F.greatest(1.0 - F.coalesce(F.col(f"{m}_taken"), F.lit(0.0)) / uses, F.lit(1e-9))
-        columns += [((F.col(m) + 1.0) * unseen[m]).alias(f"{m}_single"), uses.alias(f"{m}_uses"), left.alias(f"{m}_left")]
-    return LossDifference(words.select("word", *columns), pairs, unseen)
-
-
-def _text_pairs(texts: DataFrame) -> DataFrame:
-    """(key, first, second, n) for every text's different pairs, from rows of key and text."""
+def _common_counts(rows: DataFrame, common: np.ndarray) -> dict[str, np.ndarray]:
+    """How often each common gram occurs in all documents and in those of the target."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, len(common)), dtype=np.int64)
+        for batch in slices(batches, 1):
+            grams, owner, n, _ = _grams(batch.column(1))
+            place, known = _find(common, grams)
+            in_target = batch.column(2).to_numpy(zero_copy_only=False)[owner[known]]
+            for row, weights in zip(total, (n[known], n[known] * in_target)):
+                row += np.bincount(place[known], weights=weights, minlength=len(common)).astype(np.int64)
+        seen = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(row[seen]) for row in total]], ["place", "background", "target"])
+
+    found = {m: np.zeros(len(common)) for m in ("background", "target")}
+    if len(common):
+        counted = rows.mapInArrow(count, "place long, background long, target long").groupBy("place")
+        table = counted.agg(*[F.sum(m).alias(m) for m in found]).toPandas()
+        for m, counts in found.items():
+            counts[table["place"].to_numpy(dtype=np.int64)] = table[m]
+    return found
+
+
+def _common_losses(rows: DataFrame, common: np.ndarray, counts: dict[str, np.ndarray], models: dict[str, Model]) -> DataFrame:
+    """(key, n_words, target, background) for every text: its words and the loss of its common grams."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            grams, owner, n, n_words = _grams(batch.column(1))
+            place, known = _find(common, grams)
+            place, owner, n, is_pair = place[known], owner[known], n[known], (grams[known] & _PAIR) == _PAIR
+            own = {"background": n, "target": n * batch.column(2).to_numpy(zero_copy_only=False)[owner]}
+            sums = []
+            for m in ("target", "background"):
+                others = counts[m][place] - own[m]
+                loss = np.where(is_pair, models[m].pair_loss(others, np.log), models[m].word_loss(others, np.log))
+                sums.append(pa.array(np.bincount(owner, weights=n * loss, minlength=len(n_words)).astype(np.float64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), *sums, batch.column(3)], ["key", "n_words", "target", "background", "id"])
+
+    return rows.mapInArrow(score, f"key long, n_words long, target double, background double, id {dict(rows.dtypes)['id']}")
+
+
+def _rare_losses(rows: DataFrame, common: np.ndarray, models: dict[str, Model]) -> DataFrame:
+    """(key, target, background): the loss of the grams of each text that are not common."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            first, second, owner, begins = _pairs(batch.column(1))
-            _, one, n = np.unique(mix(mix(first * np.uint64(3) + second) + owner.astype(np.uint64)), return_index=True, return_counts=True)
+            grams, owner, n, _ = _grams(batch.column(1))
+            rare = ~_find(common, grams)[1]
+            owner = pa.array(owner[rare])
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(owner[one])), pa.array(first[one].view(np.int64), mask=begins[one]),
-                    pa.array(second[one].view(np.int64)), pa.array(n.astype(np.int64)),
-                ],
-                ["key", "first", "second", "n"],
+                [pa.array(grams[rare].view(np.int64)), batch.column(0).take(owner), pa.array(n[rare].astype(np.int32)), batch.column(2).take(owner)],
+                ["gram", "key", "n", "is_target"],
             )
 
-    return texts.mapInArrow(find, "key long, first long, second long, n long")
+    everywhere = Window.partitionBy("gram")
+    in_target = F.when(F.col("is_target"), F.col("n")).otherwise(0)
+    others = {"target": F.sum(in_target).over(everywhere) - in_target, "background": F.sum("n").over(everywhere) - F.col("n")}
+    counted = rows.mapInArrow(find, "gram long, key long, n int, is_target boolean").select(
+        "key", "n", (F.col("gram").bitwiseAND(F.lit(1)) == 1).alias("is_pair"), *[count.alias(m) for m, count in others.items()]
+    )
+    return counted.groupBy("key").agg(*[
+        F.sum(F.col("n") * F.when(F.col("is_pair"), model.pair_loss(F.col(m), F.log)).otherwise(model.word_loss(F.col(m), F.log))).alias(m)
+        for m, model in models.items()
+    ])
 
 
-def score_documents(documents: DataFrame, model: LossDifference, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def loss_difference(
+    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", target_column: str, sample: float = SAMPLE
+) -> DataFrame:
     """(id, n_words, target_loss, background_loss, loss_difference) for every row of ``documents``.
 
-    Losses are in nats per word. Null and empty texts and texts of white space
-    have no words and null losses. Repeated rows get a result each. Other columns are ignored.
+    ``target_column`` is true for documents of the target; a null counts as false.
+    Losses are in nats per word; texts with a low difference read like the target.
+    Null and empty texts and texts of white space have no words and null losses.
+    Repeated rows get a result each and count as texts of their own. Other columns are ignored.
     """
     text = F.col(text_column).cast("string")
-    # Equal rows share a key: their words add up, and their mean loss is that of each.
-    keyed = documents.select(F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), text).alias("key"), text.alias("text"))
-    losses = [f"{m}_loss" for m in MODELS]
-    met = _text_pairs(keyed.select("key", "text")).join(model.pair_losses(), ["first", "second"], "left")
-    unmet = F.col("target_loss").isNull()
-    summed = materialize(
-        met.groupBy("key", F.when(unmet, F.col("first")).alias("first"), F.when(unmet, F.col("second")).alias("second")).agg(
-            F.sum("n").alias("n"), F.sum(F.when(F.col("first").isNull(), F.col("n")).otherwise(0)).alias("rows"),
-            *[F.sum(F.col(x) * F.col("n")).alias(x) for x in losses],
-        ),
-        "text-losses",
-    )
-    # Words that begin a text or form a pair never counted back off to the single word.
-    backed_off = summed.where("second is not null")
-    single = backed_off.select("key", F.col("second").alias("word"), "n", F.lit(True).alias("is_second"))
-    left = backed_off.where("first is not null").select("key", F.col("first").alias("word"), "n", F.lit(False).alias("is_second"))
-    more = single.union(left).join(model.words, "word", "left").select(
-        "key", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("rows"),
-        *[
-            (-F.col("n") * F.log(F.when(F.col("is_second"), F.coalesce(f"{m}_single", F.lit(model.unseen[m]))).otherwise(F.coalesce(f"{m}_left", F.lit(1.0))))).alias(f"{m}_loss")
-            for m in MODELS
-        ],
+    is_target = F.coalesce(F.col(target_column).cast("boolean"), F.lit(False))
+    rows = documents.select(
+        F.xxhash64(F.col(id_column), text, is_target).alias("key"), text.alias("text"), is_target.alias("is_target"), F.col(id_column).alias("id")
     )
-    by_text = summed.select("key", "n", "rows", *losses).union(more).groupBy("key").agg(*[F.sum(x).alias(x) for x in ("n", "rows", *losses)])
-    means = by_text.select("key", (F.col("n") / F.col("rows")).cast("long").alias("n_words"), *[(F.col(x) / F.col("n")).alias(x) for x in losses])
-    return keyed.select("id", "key").join(means, "key", "left").select(
-        F.col("id").alias(id_column), F.coalesce("n_words", F.lit(0).cast("long")).alias("n_words"), *losses,
-        (F.col("target_loss") - F.col("background_loss")).alias("loss_difference"),
+    models = _corpus_models(rows)
+    common = _common_grams(rows, sample)
+    by_row = materialize(_common_losses(rows, common, _common_counts(rows, common), models), "common-gram-losses")
+    # Equal rows share a key, and their rare grams add up.
+    copies = by_row.groupBy("key").agg(F.count("*").alias("copies"))
+    rare = _rare_losses(rows, common, models).join(copies, "key").select("key", *[(F.col(m) / F.col("copies")).alias(f"rare_{m}") for m in models])
+    losses = {m: (F.col(m) + F.coalesce(f"rare_{m}", F.lit(0.0))) / F.when(F.col("n_words") > 0, F.col("n_words")) for m in models}
+    return by_row.join(rare, "key", "left").select(
+        F.col("id").alias(id_column), "n_words", *[loss.alias(f"{m}_loss") for m, loss in losses.items()],
+        (losses["target"] - losses["background"]).alias("loss_difference"),
     )

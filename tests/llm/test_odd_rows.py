@@ -12,8 +12,7 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json
 
 
 def _losses(documents):
-    model = loss_difference.fit_loss_difference(documents.withColumn("good", F.col("doc_id") > 5), target_column="good")
-    return loss_difference.score_documents(documents, model)
+    return loss_difference.loss_difference(documents.withColumn("good", F.col("doc_id") > 5), target_column="good")
 
 
 def _licenses(documents):
