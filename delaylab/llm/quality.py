@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.tables import materialize, text_of
+from delaylab.llm.tables import materialize, row_key, text_of
 from delaylab.operators.sizing import broadcast_if_small
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -194,6 +194,11 @@ def judge_quality(
 
 
 def keep_good(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``documents`` without those that judge_quality rejects. Rows without an id cannot be told apart and stay."""
-    rejected = judge_quality(documents, id_column=id_column, text_column=text_column).where("not kept").select(id_column)
-    return documents.join(broadcast_if_small(rejected), id_column, "left_anti").select(*documents.columns)
+    """``documents`` without those that judge_quality rejects, rows without an id included.
+
+    Texts that share an id are judged each on its own. Repeated rows share a verdict.
+    """
+    key = row_key(id_column, text_column)
+    judged = judge_quality(documents.select(key.alias("key"), F.col(text_column).alias("text")), id_column="key")
+    rejected = judged.where("not kept").select(F.col("key").alias("_rejected"))
+    return documents.join(broadcast_if_small(rejected), key == F.col("_rejected"), "left_anti")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from delaylab.llm.components import connected_components
 from delaylab.llm.hashing import mix, shingle_sets, slices
-from delaylab.llm.tables import materialize, shared_keys
+from delaylab.llm.tables import materialize, row_key, shared_keys
 from delaylab.operators.sizing import broadcast_if_small
 
 # Front shingles beyond the fewest that the filter needs, as a share of the set.
@@ -277,8 +277,19 @@ def similar_documents(
 def keep_one_of_each(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, words: int = 5) -> DataFrame:
     """``documents`` with one document of each class of similar documents, that with the smallest id.
 
-    Documents that are similar to none stay, and so do rows without an id.
+    Rows without an id take part, and come first. Texts that share an id are
+    compared each on its own. Of rows equal in id and text one stays. Texts
+    without words are similar to none.
     """
-    found = similar_documents(documents, id_column=id_column, text_column=text_column, percent=percent, words=words)
-    others = materialize(found.where(F.col(id_column) != F.col("component_id")).select(id_column), "similar-others")
-    return documents.join(broadcast_if_small(others), id_column, "left_anti").select(*documents.columns)
+    key = row_key(id_column, text_column)
+    found = materialize(
+        similar_documents(documents.select(key.alias("key"), F.col(text_column).alias("text")), id_column="key", percent=percent, words=words)
+        .select("key", (F.col("key") == F.col("component_id")).alias("is_first")),
+        "similar-documents",
+    )
+    others = found.where("not is_first").select(F.col("key").alias("_other"))
+    repeated = found.where("is_first").groupBy(F.col("key").alias("_repeated")).count().where("count > 1").select("_repeated")
+    kept = documents.join(broadcast_if_small(others), key == F.col("_other"), "left_anti")
+    repeated = broadcast_if_small(materialize(repeated, "repeated-documents"))
+    again = kept.join(repeated, key == F.col("_repeated"), "left_semi").withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+    return kept.join(repeated, key == F.col("_repeated"), "left_anti").union(again)

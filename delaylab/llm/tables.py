@@ -37,3 +37,8 @@ def shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
 def text_of(column: str) -> Column:
     """The text of a column, a null counting as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def row_key(id_column: str, text_column: str) -> Column:
+    """What tells rows apart that share an id or have none: the id with a hash of the text. Equal rows have equal keys."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("text"))

@@ -1,12 +1,13 @@
 """Every operator gives its defined result for empty tables and odd rows."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from delaylab.llm import chunk_dedup, credentials, decontamination, licenses, loss_difference, packing, personal_data, quality, similarity_join
-from tests.llm.rows import SCHEMA, odd_frame, prose
+from tests.llm.rows import SCHEMA, frame, odd_frame, odd_texts, prose
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -47,10 +48,17 @@ def test_odd_rows_do_not_break_findings(spark, operator):
     operator(odd_frame(spark)).collect()
 
 
-def test_filters_keep_columns_and_rows_without_id(spark):
-    documents = odd_frame(spark)
+def test_filters_tell_rows_apart_that_share_an_id(spark):
+    junk, good = "# $ % & " * 30, prose(20, 80)
+    documents = odd_frame(spark).union(frame(spark, {6: junk})).union(frame(spark, {4: good})).union(frame(spark, {None: good}))
     kept = quality.keep_good(documents)
     assert kept.columns == documents.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [6, 8, 8]
+    texts = odd_texts()
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        {(6, texts[6]): 1, (8, texts[8]): 2, (None, prose(9, 50)): 1, (4, good): 1, (None, good): 1}
+    )
     one = similarity_join.keep_one_of_each(documents)
-    assert one.columns == documents.columns and one.count() == 11
+    assert one.columns == documents.columns
+    left = Counter((r.doc_id, r.text) for r in one.collect())
+    assert max(left.values()) == 1 and len(left) == 12
+    assert (None, good) in left and (4, good) not in left and (4, "one") in left and (6, junk) in left
