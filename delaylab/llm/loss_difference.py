@@ -31,8 +31,10 @@ from delaylab.llm.tables import materialize
 
 # What is added to every count of the background model, so that unseen grams have a probability.
 SMOOTHING = 0.05
-# Common grams are looked for in this share of the documents, and this many are kept at most.
-SAMPLE, COMMON = 0.05, 500_000
+# Common grams are looked for in this share of the documents.
+SAMPLE = 0.05
+# A common gram is at least one in this many, so there can't be more of them than that.
+COMMON = 500_000
 _PAIR = np.uint64(1)
 
 
@@ -104,8 +106,8 @@ def _corpus_models(rows: DataFrame) -> dict[str, Model]:
     }
 
 
-def _common_grams(rows: DataFrame, sample: float) -> np.ndarray:
-    """The most frequent grams of a sample, at most COMMON of them, sorted."""
+def _common_grams(rows: DataFrame, sample: float, words: int) -> np.ndarray:
+    """The grams, sorted, that are at least one in COMMON of a sample of a corpus of so many words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
@@ -115,7 +117,7 @@ def _common_grams(rows: DataFrame, sample: float) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(total)], ["gram", "n"])
 
     counted = rows.sample(sample, seed=1).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counted.where("n > 2").orderBy(F.desc("n"), "gram").limit(COMMON).toPandas()
+    top = counted.where(F.col("n") > max(2, 2 * words * sample / COMMON)).select("gram").toPandas()
     return np.sort(top["gram"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
@@ -202,7 +204,7 @@ def loss_difference(
         F.xxhash64(F.col(id_column), text, is_target).alias("key"), text.alias("text"), is_target.alias("is_target"), F.col(id_column).alias("id")
     )
     models = _corpus_models(rows)
-    common = _common_grams(rows, sample)
+    common = _common_grams(rows, sample, models["background"].words)
     by_row = materialize(_common_losses(rows, common, _common_counts(rows, common), models), "common-gram-losses")
     # Equal rows share a key, and their rare grams add up.
     copies = by_row.groupBy("key").agg(F.count("*").alias("copies"))
