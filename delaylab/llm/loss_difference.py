@@ -35,6 +35,8 @@ SMOOTHING = 0.05
 SAMPLE = 0.05
 # A common gram is at least one in this many, so there can't be more of them than that.
 COMMON = 500_000
+# Words of the corpus to a bucket of rare grams.
+BUCKET_WORDS = 1_000_000
 _PAIR = np.uint64(1)
 
 
@@ -166,20 +168,29 @@ def _common_losses(rows: DataFrame, common: np.ndarray, counts: dict[str, np.nda
 def _rare_losses(rows: DataFrame, common: np.ndarray, models: dict[str, Model]) -> DataFrame:
     """(key, target, background): the loss of the grams of each text that are not common."""
 
+    buckets = max(256, models["background"].words // BUCKET_WORDS)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each bucket of grams and megabyte of texts: lists side by side compress better than single rows."""
         for batch in slices(batches, 1):
             grams, owner, n, _ = _grams(batch.column(1))
-            rare = ~_find(common, grams)[1]
-            owner = pa.array(owner[rare])
+            rare = np.flatnonzero(~_find(common, grams)[1])
+            bucket = (mix(grams[rare]) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            rare, bucket = rare[order], bucket[order]
+            begins = np.flatnonzero(np.diff(bucket, prepend=-1))
+            ends, texts = pa.array(np.append(begins, len(rare)), pa.int32()), pa.array(owner[rare])
+            lists = [pa.array(grams[rare].view(np.int64)), batch.column(0).take(texts), pa.array(n[rare].astype(np.int32)), batch.column(2).take(texts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[rare].view(np.int64)), batch.column(0).take(owner), pa.array(n[rare].astype(np.int32)), batch.column(2).take(owner)],
-                ["gram", "key", "n", "is_target"],
+                [pa.array(bucket[begins]), *[pa.ListArray.from_arrays(ends, x) for x in lists]], ["bucket", "gram", "key", "n", "is_target"]
             )
 
-    everywhere = Window.partitionBy("gram")
+    everywhere = Window.partitionBy("bucket", "gram")
     in_target = F.when(F.col("is_target"), F.col("n")).otherwise(0)
     others = {"target": F.sum(in_target).over(everywhere) - in_target, "background": F.sum("n").over(everywhere) - F.col("n")}
-    counted = rows.mapInArrow(find, "gram long, key long, n int, is_target boolean").select(
+    packed = rows.mapInArrow(find, "bucket long, gram array<long>, key array<long>, n array<int>, is_target array<boolean>")
+    single = packed.repartition("bucket").select("bucket", F.inline(F.arrays_zip("gram", "key", "n", "is_target")))
+    counted = single.select(
         "key", "n", (F.col("gram").bitwiseAND(F.lit(1)) == 1).alias("is_pair"), *[count.alias(m) for m, count in others.items()]
     )
     return counted.groupBy("key").agg(*[
