@@ -6,12 +6,13 @@ and each group of eight dimensions a table holds the sums of all 256 subsets of
 eight components, so a byte looks up what its bits add to the score. Shifting and adding the
 planes gives the full score (the method of the Four Russians).
 
-Anchors are compared with all rows, block by block: a pair of blocks leaves only each anchor's
-best rows, and Spark ranks these. No task holds more than a pair of blocks.
+Anchors are compared with all rows. A task holds a band of anchors and reads a slice of the rows,
+block by block. It leaves only each anchor's best rows, and Spark ranks these.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ from delaylab.llm.tables import materialize
 
 BLOCK_ROWS = 4096
 BLOCK_ANCHORS = 64
+# Anchors that a task holds at most (about), and blocks of rows that it reads.
+BAND_ANCHORS = 8192
+SLICE_BLOCKS = 4
 _ROWS_AT_ONCE = 512  # so that scores and looked-up sums stay in the processor's cache
 _GROUP = 8
 # Components of larger size have no place here: their products might not fit 64 bits.
@@ -67,16 +71,34 @@ def scores(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _first(values: np.ndarray, allowed: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) of each column's ``count`` highest allowed values, ties by smaller id."""
-    if len(values) > count:
-        kept = np.where(allowed, values, _NONE)
-        allowed = allowed & (kept >= np.partition(kept, -count, axis=0)[-count])
-    row, column = np.nonzero(allowed)
-    order = np.lexsort((ids[row], -values[row, column].astype(np.int64), column))
-    row, column = row[order], column[order]
-    rank = np.arange(len(column)) - np.searchsorted(column, column)
-    return row[rank < count], column[rank < count]
+def _first(columns: np.ndarray, ids: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each column's ``count`` highest values are, ties by smaller id, and their ranks from 0."""
+    order = np.lexsort((ids, -values, columns))
+    columns = columns[order]
+    rank = np.arange(len(columns)) - np.searchsorted(columns, columns)
+    return order[rank < count], rank[rank < count]
+
+
+class _Best:
+    """The ``count`` highest-scoring rows so far of each of some anchors, which are numbered ``columns``."""
+
+    def __init__(self, anchors: int, count: int):
+        self.count, self.least = count, np.full(anchors, _NONE)  # what a further row must score
+        self.columns = self.ids = self.scores = np.zeros(0, dtype=np.int64)
+
+    def add(self, found: np.ndarray, allowed: np.ndarray, ids: np.ndarray) -> None:
+        allowed = allowed & (found >= self.least)
+        if np.count_nonzero(allowed) > 8 * self.count * found.shape[1] and len(found) > self.count:
+            kept = np.where(allowed, found, _NONE)
+            allowed &= kept >= np.partition(kept, -self.count, axis=0)[-self.count]
+        row, column = np.nonzero(allowed)
+        if len(row):
+            columns, ids = np.concatenate([self.columns, column]), np.concatenate([self.ids, ids[row]])
+            scored = np.concatenate([self.scores, found[row, column].astype(np.int64)])
+            first, rank = _first(columns, ids, scored, self.count)
+            self.columns, self.ids, self.scores = columns[first], ids[first], scored[first]
+            last = rank == self.count - 1
+            self.least[self.columns[last]] = self.scores[last]
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -103,65 +125,96 @@ def _rows_of(pair: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.frombuffer(pair["labels"], dtype=np.int64), planes
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """One pair of blocks after the other."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
+def _anchors_of(anchors: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors = _matrix(pa.array([a["vector"] for a in anchors], pa.list_(pa.int64())))
+    return np.array([a["id"] for a in anchors]), np.array([a["label"] for a in anchors]), vectors
 
 
-def _anchors_of(pair: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    anchors = pair["anchors"]
-    vectors = _matrix(pa.array([a["vector"] for a in anchors], pa.list_(pa.int64())))
-    return np.array([a["id"] for a in anchors]), np.array([a["label"] for a in anchors]), subset_sums(vectors)
+class _Positives:
+    """The best rows of their own label for a block of anchors."""
 
+    def __init__(self, anchors: list[dict], count: int):
+        self.ids, self.labels, self.vectors = _anchors_of(anchors)
+        self.best = _Best(len(anchors), count)
 
-def _best_positives(count: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in _pairs(batches):
-            ids, labels, planes = _rows_of(pair)
-            anchor_ids, anchor_labels, sums = _anchors_of(pair)
-            same = np.flatnonzero(np.isin(labels, anchor_labels))
-            ids, labels = ids[same], labels[same]
-            found = scores(sums, planes[:, :, same])
-            row, anchor = _first(found, (labels[:, None] == anchor_labels) & (ids[:, None] != anchor_ids), ids, count)
-            yield pa.RecordBatch.from_pydict(
-                {"anchor_id": anchor_ids[anchor], "positive_id": ids[row], "positive_score": found[row, anchor].astype(np.int64)}
-            )
+    def add(self, ids: np.ndarray, labels: np.ndarray, planes: np.ndarray) -> None:
+        same = np.flatnonzero(np.isin(labels, self.labels))
+        ids, labels = ids[same], labels[same]
+        found = scores(subset_sums(self.vectors), planes[:, :, same])
+        self.best.add(found, (labels[:, None] == self.labels) & (ids[:, None] != self.ids), ids)
+
+    def found(self) -> Iterator[pa.RecordBatch]:
+        best = self.best
+        yield pa.RecordBatch.from_pydict({"anchor_id": self.ids[best.columns], "positive_id": best.ids, "positive_score": best.scores})
 
-    return run
 
+class _Negatives:
+    """The best rows of other labels for each positive of a block of anchors."""
+
+    def __init__(self, anchors: list[dict], count: int, least_percent: int):
+        self.ids, self.labels, self.vectors = _anchors_of(anchors)
+        self.ranks = []
+        for k in range(max(len(a["positives"]) for a in anchors)):
+            held = np.array([k < len(a["positives"]) for a in anchors])
+            positives = [a["positives"][min(k, len(a["positives"]) - 1)] for a in anchors]
+            ids, highest = (np.array([p[name] for p in positives]) for name in ("positive_id", "positive_score"))
+            self.ranks.append((held, ids, highest, -(-least_percent * highest // 100), _Best(len(anchors), count)))
+
+    def add(self, ids: np.ndarray, labels: np.ndarray, planes: np.ndarray) -> None:
+        found, other = scores(subset_sums(self.vectors), planes), labels[:, None] != self.labels
+        for held, _, highest, least, best in self.ranks:
+            best.add(found, other & held & (found >= least) & (found <= highest), ids)
+
+    def found(self) -> Iterator[pa.RecordBatch]:
+        for _, positive_ids, highest, _, best in self.ranks:
+            yield pa.RecordBatch.from_pydict({
+                "anchor_id": self.ids[best.columns], "positive_id": positive_ids[best.columns], "negative_id": best.ids,
+                "positive_score": highest[best.columns], "negative_score": best.scores,
+            })
+
+
+def _compared(kind: type, *settings: int):
+    """mapInArrow body: a task's blocks of anchors come first, then each block of rows is compared with all of them."""
 
-def _best_negatives(count: int, least_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in _pairs(batches):
-            ids, labels, planes = _rows_of(pair)
-            anchor_ids, anchor_labels, sums = _anchors_of(pair)
-            found, other = scores(sums, planes), labels[:, None] != anchor_labels
-            positives = [a["positives"] for a in pair["anchors"]]
-            for k in range(max(map(len, positives))):
-                held = np.array([k < len(p) for p in positives])
-                positive_id = np.array([p[k]["positive_id"] if k < len(p) else 0 for p in positives])
-                highest = np.array([p[k]["positive_score"] if k < len(p) else 0 for p in positives])
-                least = -(-least_percent * highest // 100)
-                row, anchor = _first(found, other & held & (found >= least) & (found <= highest), ids, count)
-                yield pa.RecordBatch.from_pydict({
-                    "anchor_id": anchor_ids[anchor], "positive_id": positive_id[anchor], "negative_id": ids[row],
-                    "positive_score": highest[anchor], "negative_score": found[row, anchor].astype(np.int64),
-                })
+        anchors = []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1).to_pylist()[0]
+                if block["anchors"] is not None:
+                    anchors.append(kind(block["anchors"], *settings))
+                    continue
+                rows = _rows_of(block)
+                for a in anchors:
+                    a.add(*rows)
+        for a in anchors:
+            yield from a.found()
 
     return run
 
 
-def _with_all_rows(anchors: DataFrame, rows: DataFrame, slices: int) -> DataFrame:
-    """Every block of anchors beside every block of rows. Blocks of rows stay in their slice; anchors, which are few, go to all."""
-    number = F.row_number().over(Window.partitionBy("part").orderBy("label", "id")) - 1
+def _with_all_rows(anchors: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every band of anchors beside every slice of the blocks of rows, each pair in a partition of its own, anchors first.
+
+    A block of rows is sent once for each band, not for each block of anchors.
+    """
+    bands = max(math.ceil(anchors.count() / BAND_ANCHORS), 1)
+    slices = max(math.ceil(rows.count() / SLICE_BLOCKS), 1)
+
+    def all_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    number = F.row_number().over(Window.partitionBy("band").orderBy("label", "id")) - 1
     blocks = (
-        anchors.withColumn("part", F.spark_partition_id()).withColumn("block", F.floor(number / BLOCK_ANCHORS))
-        .groupBy("part", "block").agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-        .select("anchors", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+        anchors.withColumn("band", F.pmod(F.xxhash64("id"), F.lit(bands)).cast("int")).withColumn("block", F.floor(number / BLOCK_ANCHORS))
+        .groupBy("band", "block").agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
+        .select("band", all_of(slices).alias("slice"), "anchors")
     )
-    return rows.join(blocks, "slice").drop("slice")
+    slice_of = F.pmod(F.xxhash64("ids"), F.lit(slices)).cast("int")
+    beside = rows.select(all_of(bands).alias("band"), slice_of.alias("slice"), *rows.columns)
+    together = blocks.unionByName(beside, allowMissingColumns=True)
+    together = together.repartitionById(bands * slices, F.col("band") * slices + F.col("slice"))
+    return together.sortWithinPartitions(F.col("anchors").isNull()).drop("band", "slice")
 
 
 def _ranked(found: DataFrame, group: list[str], of: str, count: int) -> DataFrame:
@@ -185,7 +238,6 @@ def hard_negatives(
     (over 2 ** 24 once scaled), take no part. Ids and labels are integers. Rows that share an id
     count as one, the least by label, then by vector. Shorter vectors are filled up with zeros.
     """
-    spark = vectors.sparkSession
     scaled = F.transform(vector_column, lambda x: x.cast("double") * scale)
     usable = F.forall(scaled, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST))
     rows = (
@@ -197,16 +249,16 @@ def hard_negatives(
         .groupBy("id").agg(F.min(F.struct("label", "vector", "is_anchor")).alias("row")).select("id", "row.*")
     )
     rows = materialize(rows, "labelled-vectors")
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = rows.select("id", "label", "vector").mapInArrow(_row_blocks, "ids binary, labels binary, planes binary, bits long")
-    blocks = materialize(blocks.withColumn("slice", F.pmod(F.xxhash64("ids"), F.lit(slices)).cast("int")), "bit-planes")
+    blocks = materialize(blocks, "bit-planes")
     anchors = rows.where("is_anchor").drop("is_anchor")
 
-    found = _with_all_rows(anchors, blocks, slices).mapInArrow(_best_positives(positives), "anchor_id long, positive_id long, positive_score long")
+    found = _with_all_rows(anchors, blocks).mapInArrow(_compared(_Positives, positives), "anchor_id long, positive_id long, positive_score long")
     best = _ranked(found, ["anchor_id"], "positive", positives).groupBy(F.col("anchor_id").alias("id"))
     with_positives = anchors.join(best.agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")), "id")
-    found = _with_all_rows(materialize(with_positives, "anchors-with-positives"), blocks, slices).mapInArrow(
-        _best_negatives(negatives, least_percent), "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"
+    found = _with_all_rows(materialize(with_positives, "anchors-with-positives"), blocks).mapInArrow(
+        _compared(_Negatives, negatives, least_percent),
+        "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long",
     )
     ranked = _ranked(found, ["anchor_id", "positive_id"], "negative", negatives)
     return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -45,6 +45,19 @@ def test_matches_plain_products_with_ties_and_odd_rows(spark, monkeypatch):
     assert sorted(tuple(row) for row in found.collect()) == _expected(rows, 10)
 
 
+def test_rows_reach_a_task_once_for_all_its_anchors(spark, monkeypatch):
+    for name, value in {"BLOCK_ANCHORS": 2, "BAND_ANCHORS": 40, "SLICE_BLOCKS": 2, "BLOCK_ROWS": 50}.items():
+        monkeypatch.setattr(hn, name, value)
+    sent = []
+    monkeypatch.setattr(hn, "_with_all_rows", lambda *frames, whole=hn._with_all_rows: sent.append((frames[1], whole(*frames))) or sent[-1][1])
+    r = np.random.default_rng(5)
+    rows = [(i, int(r.integers(0, 3)), (r.integers(-3, 4, 6) / 8).tolist()) for i in range(600)]
+    found = hn.hard_negatives(_frame(spark, rows), F.col("vec_id") % 5 == 0)
+    assert sorted(tuple(row) for row in found.collect()) == _expected(rows, 5)
+    for blocks, together in sent:  # 120 anchors are three bands
+        assert together.where("planes is not null").count() == 3 * blocks.count()
+
+
 def test_repeated_rows_count_once_and_short_vectors_are_filled_up(spark):
     rows = [(0, 1, [1.0, 1.0]), (0, 1, [1.0, 1.0]), (1, 1, [1.0]), (2, 2, [0.9, 0.0]), (2, 2, [0.9, 0.0]), (None, 2, [1.0])]
     found = hn.hard_negatives(_frame(spark, rows), F.col("vec_id") == 0).collect()
