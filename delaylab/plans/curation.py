@@ -12,11 +12,7 @@ from delaylab.sources import tables
 
 
 def write_curated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Curate raw flights and write ``flights`` and ``quarantine`` tables; returns their paths.
-
-    The curated table is written hash-partitioned by ``id`` (the dedupe shuffle
-    already clusters rows that way), so later per-id joins read co-located files.
-    """
+    """Curate raw flights and write ``flights`` and ``quarantine`` tables; returns their paths."""
     out = out_dir or new_run_dir(spark, "curated")
     cur = tables.curate_flights(tables.read_table(spark, data_dir, "flights"))
     tables.write_table(cur.flights, f"{out}/flights")

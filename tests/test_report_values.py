@@ -9,7 +9,7 @@ from delaylab.operators import distributions, linear, prepare, reports, stats, w
 from delaylab.operators import features as fx
 from delaylab.plans import curation, models, report_jobs, weather_jobs
 from delaylab.session import new_run_dir
-from delaylab.sources import schemas
+from delaylab.sources import schemas, tables
 from delaylab.streaming import jobs
 
 
@@ -112,3 +112,14 @@ def test_stream_reads_folder_tables_and_goes_on_where_it_stopped(spark, small_di
     assert found == expected
     assert spark.read.parquet(f"{run}/sink").count() == len(expected)
     assert "arr_delay" in spark.read.parquet(f"{run}/sink").columns
+
+
+def test_dedupe_shuffles_whole_rows_only_for_repeated_ids(spark):
+    rows = [(i, f"name {i}", None if i % 3 else float(i)) for i in range(200)]
+    repeats = [*rows[:5], *rows[:5], (None, "no id", 1.0), (None, "no id", 1.0)]
+    table = spark.createDataFrame(rows + repeats, "id long, name string, delay double")
+    for max_rows in (6, 5, 1000):  # six ids repeat: few enough, too many, and a small table
+        found = tables.one_row_per_id(table, max_rows)
+        assert sorted(map(str, found.collect())) == sorted({str(r) for r in table.collect()})
+    plan = tables.one_row_per_id(table, 6)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "Repartition" not in plan
