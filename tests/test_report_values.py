@@ -123,3 +123,14 @@ def test_dedupe_shuffles_whole_rows_only_for_repeated_ids(spark):
         assert sorted(map(str, found.collect())) == sorted({str(r) for r in table.collect()})
     plan = tables.one_row_per_id(table, 6)._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan and "Repartition" not in plan
+
+
+def test_split_audit_tells_nulls_and_neighbouring_columns_apart(spark):
+    source = spark.createDataFrame([(1, None, "a"), (2, "b", None), (3, "c", "d"), (4, "", None)], "id long, x string, y string")
+    changed = spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "cd", ""), (4, None, "")], source.schema)
+    audit = prepare.audit_split(source, changed.where("id < 3"), changed.where("id >= 3"))
+    assert audit.first().changed_rows == 3
+    times = source.select("id", F.timestamp_micros("id").alias("at"))
+    later = source.select("id", F.timestamp_micros(F.col("id") + 1).alias("at"))
+    assert prepare.audit_split(times, later, later.where("false")).first().changed_rows == 4
+    assert "first(" not in audit._jdf.queryExecution().optimizedPlan().toString()  # only digests are shuffled
