@@ -156,8 +156,12 @@ def train_linear(
         feats = feats.filter(fit_filter)
     fold_col = fold if fold is not None else fold_of("id")
     feats = feats.cache()
-    grams = ridge.fold_grams(feats, design, TARGET_COLUMN, fold_col)
-    base = ridge.feature_scale(grams.sum(axis=0))
+    if onehot is None:
+        grams = ridge.fold_grams(feats, design, TARGET_COLUMN, fold_col)
+        base = ridge.feature_scale(grams.sum(axis=0))
+    else:
+        entries = ridge.gram_entries(feats, design, TARGET_COLUMN, fold_col).persist()
+        base = ridge.listed_feature_scale(entries, design)
     scale = base.copy()
     for k, c in enumerate(dense):
         s = scaler.stats[c][1]
@@ -165,9 +169,12 @@ def train_linear(
     feats.unpersist()
     if pipeline.steps:
         held.unpersist()
-    if alphas is None:
-        fit = ridge.solve_ridge(grams.sum(axis=0), 0.0, scale)
-        table = None
+    if onehot is not None:
+        res = ridge.cross_validate_in_tasks(entries, design, [0.0] if alphas is None else list(alphas), scale)
+        entries.unpersist()
+        fit, table = res.fit, None if alphas is None else res.table
+    elif alphas is None:
+        fit, table = ridge.solve_ridge(grams.sum(axis=0), 0.0, scale), None
     else:
         res = ridge.cross_validate(grams, list(alphas), scale)
         fit, table = res.fit, res.table

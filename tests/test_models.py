@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from delaylab.operators import distributions, ridge, stats, transforms
@@ -62,6 +63,29 @@ def test_cross_validation_scores_match_refits(spark):
         assert math.isclose(row.mean_r2, float(np.mean(scores)), rel_tol=1e-9)
 
 
+def test_search_in_tasks_equals_search_on_driver(spark):
+    df, pdf = _frame(spark, 300, 6)
+    df = df.withColumn("code", F.when(F.col("cat") == "a", 0).when(F.col("cat") == "b", 1).otherwise(-1))
+    design = ridge.Design(["x1", "x2"], [("code", 2)])
+    fold, alphas = (F.col("id") % 5).cast("int"), [0.1, 10.0, 1000.0]
+    grams = ridge.fold_grams(df, design, "arr_delay", fold)
+    want = ridge.cross_validate(grams, alphas)
+    entries = ridge.gram_entries(df, design, "arr_delay", fold)
+    scale = ridge.listed_feature_scale(entries, design)
+    got = ridge.cross_validate_in_tasks(entries, design, alphas, scale)
+    assert np.allclose(scale, ridge.feature_scale(grams.sum(axis=0)), rtol=1e-12)
+    assert np.allclose(got.table.astype(float), want.table.astype(float), rtol=1e-9)
+    assert got.fit.alpha == want.fit.alpha and math.isclose(got.fit.intercept, want.fit.intercept, rel_tol=1e-9)
+    assert np.allclose(got.fit.weights, want.fit.weights, rtol=1e-9)
+
+
+def test_one_hot_models_bring_no_matrix_to_the_driver(spark, monkeypatch):
+    df, _ = _frame(spark)
+    monkeypatch.setattr(ridge, "fold_grams", lambda *a, **k: pytest.fail("matrices were collected"))
+    model = linear.train_linear(df, fx.FeaturePipeline([]), ["x1", "x2"], "raw", [0.1, 3.0], onehot_cols=["cat"])
+    assert model.alpha in (0.1, 3.0) and len(model.cv_table) == 2
+
+
 def test_saved_model_predicts_identically(spark, small_dir):
     from delaylab.plans import inputs, models
     from delaylab.session import new_run_dir
