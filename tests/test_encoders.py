@@ -62,6 +62,23 @@ def test_one_hot_unseen_values_give_zeros_and_other(spark):
     assert [tuple(r) for r in score.select(*top.columns()).collect()] == [(1, 0), (0, 1)]
 
 
+def test_one_hot_rows_equal_column_expressions(spark):
+    train = spark.createDataFrame([("St. A", 1), ("b", 2), ("b", 3), (None, 3)], "c string, n int")
+    rows = spark.createDataFrame([(1, "b", 2), (2, "new", None), (3, None, 9), (4, "St. A", 1), (4, "St. A", 1)], "id int, c string, n int")
+    m = encoders.OneHotEncoder(["c", "n"], {"c": 1}).fit(train)
+    got, want = m.transform(rows, ["id"]), rows.select("id", *m.columns())
+    assert got.dtypes == want.dtypes and sorted(got.collect()) == sorted(want.collect())
+    assert [tuple(r) for r in m.with_indexes(rows).orderBy("id").select("c__index", "n__index").collect()] == [(0, 1), (1, -1), (1, -1), (1, 0), (1, 0)]
+
+
+def test_one_hot_work_does_not_grow_with_the_vocabulary(spark):
+    """A text is looked up once; its 0/1 columns compare numbers."""
+    rows = spark.createDataFrame([("v1",)], "c string")
+    m = encoders.OneHotModel({"c": [f"v{i}" for i in range(50)]}, {})
+    plan = m.transform(rows, [])._jdf.queryExecution().optimizedPlan().toString()
+    assert "= v49" not in plan and plan.count("Join") == 1
+
+
 def test_scaler_population_std_and_constant(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, k double")
     m = transforms.fit_scaler(df, ["x", "k"])
