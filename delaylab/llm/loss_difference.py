@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.hashing import mix, slices, word_hashes
@@ -185,18 +185,24 @@ def _rare_losses(rows: DataFrame, common: np.ndarray, models: dict[str, Model])
                 [pa.array(bucket[begins]), *[pa.ListArray.from_arrays(ends, x) for x in lists]], ["bucket", "gram", "key", "n", "is_target"]
             )
 
-    everywhere = Window.partitionBy("bucket", "gram")
-    in_target = F.when(F.col("is_target"), F.col("n")).otherwise(0)
-    others = {"target": F.sum(in_target).over(everywhere) - in_target, "background": F.sum("n").over(everywhere) - F.col("n")}
+    def score(bucket: pa.Table) -> pa.Table:
+        """What the grams of a bucket add to the loss of each text there."""
+        gram, key, n, is_target = (pa.chunked_array([c.flatten() for c in bucket[x].chunks]).to_numpy() for x in ("gram", "key", "n", "is_target"))
+        order = np.argsort(gram)
+        gram, key, n, is_target = gram[order], key[order], n[order], is_target[order]
+        begins = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+        sizes, is_pair = np.diff(begins, append=len(gram)), (gram & 1) == 1
+        texts, place = np.unique(key, return_inverse=True)
+        sums = []
+        for m, own in (("target", n * is_target), ("background", n)):
+            others = np.repeat(np.add.reduceat(own.astype(np.int64), begins), sizes) - own
+            loss = np.where(is_pair, models[m].pair_loss(others, np.log), models[m].word_loss(others, np.log))
+            sums.append(pa.array(np.bincount(place, weights=n * loss, minlength=len(texts))))
+        return pa.table([pa.array(texts), *sums], ["key", "target", "background"])
+
     packed = rows.mapInArrow(find, "bucket long, gram array<long>, key array<long>, n array<int>, is_target array<boolean>")
-    single = packed.repartition("bucket").select("bucket", F.inline(F.arrays_zip("gram", "key", "n", "is_target")))
-    counted = single.select(
-        "key", "n", (F.col("gram").bitwiseAND(F.lit(1)) == 1).alias("is_pair"), *[count.alias(m) for m, count in others.items()]
-    )
-    return counted.groupBy("key").agg(*[
-        F.sum(F.col("n") * F.when(F.col("is_pair"), model.pair_loss(F.col(m), F.log)).otherwise(model.word_loss(F.col(m), F.log))).alias(m)
-        for m, model in models.items()
-    ])
+    scored = packed.groupBy("bucket").applyInArrow(score, "key long, target double, background double")
+    return scored.groupBy("key").agg(*[F.sum(m).alias(m) for m in models])
 
 
 def loss_difference(
